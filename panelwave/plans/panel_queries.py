@@ -18,6 +18,8 @@ from panelwave.operators.panel import (
     fill_up_down,
     observation_index as obs_index_col,
 )
+from panelwave.functions.recode import median_split
+from panelwave.operators.sketches import approx_distinct, approx_median
 from panelwave.plans import codebook as cb
 from panelwave.plans.study import study_for
 
@@ -192,6 +194,9 @@ def parent_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "approx_income_median",
+    "approx_income_split",
+    "approx_persons_by_canton_year",
     "apply_corrections",
     "clean_sentinels",
     "current_panel",
@@ -214,3 +219,21 @@ __all__ = [
     "support_bands",
     "years_since_first_child",
 ]
+
+
+def approx_income_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pooled income median from a mergeable quantile sketch (rank error at most 0.001 n)."""
+    return approx_median(study_for(spark, base_dir).corrected_panel(), "iptotni", 0.001)
+
+
+def approx_income_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``above`` / ``below`` labels of the history rows against the approximate median."""
+    median = approx_income_median(spark, base_dir).first()["median_income"]
+    hist = _histories(spark, base_dir)
+    label = median_split(F.col("iptotni"), median) if median is not None else F.lit(None).cast("string")
+    return hist.select("idpers", "year", label.alias("income_level"))
+
+
+def approx_persons_by_canton_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct persons (2% error at 95%) and exact rows per recorded canton and wave."""
+    return approx_distinct(study_for(spark, base_dir).current_panel(), ["canton", "year"], "idpers", 0.005)

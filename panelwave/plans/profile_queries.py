@@ -24,7 +24,11 @@ from panelwave.plans import codebook as cb
 from panelwave.plans.study import study_for
 
 HAPPY, SATISFIED = "hpyprtnr_depvar", "lifesat_depvar"
-KNOWN_SEX = F.col("sex_fct") != F.lit("other")
+
+
+def known_sex() -> F.Column:
+    """Sex is man or woman (a null comparison drops unknown sex too)."""
+    return F.col("sex_fct") != F.lit("other")
 
 
 def _hist(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,13 +40,13 @@ def _hist(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def happiness_event_study(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean happiness with partner by years since the first child and sex (man, woman)."""
-    rows = _hist(spark, base_dir).filter(KNOWN_SEX)
+    rows = _hist(spark, base_dir).filter(known_sex())
     return group_profile(rows, ["years_since_first_child", "sex_fct"], HAPPY, "mean_hpyprtnr", "n_non_missing_hpyprtnr")
 
 
 def happiness_event_study_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flagship event-study profile split further by language region."""
-    rows = _hist(spark, base_dir).filter(KNOWN_SEX)
+    rows = _hist(spark, base_dir).filter(known_sex())
     return group_profile(
         rows, ["years_since_first_child", "sex_fct", "langregion"], HAPPY, "mean_hpyprtnr", "n_non_missing_hpyprtnr"
     )
@@ -173,7 +177,7 @@ def satisfaction_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def age_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Age histogram of person-years by parenthood and sex (man, woman)."""
-    rows = _hist(spark, base_dir).filter(KNOWN_SEX)
+    rows = _hist(spark, base_dir).filter(known_sex())
     return histogram(rows, "age", ["parenthood", "sex_fct"])
 
 
