@@ -155,8 +155,11 @@ def order_statistics(
         open_targets = [t for t in targets if t.value is None]
         if not open_targets:
             break
-        small = [t for t in open_targets if t.size <= collect_limit]
-        large = [t for t in open_targets if t.size > collect_limit]
+        # The collect budget is shared: many targets each fetching a large
+        # range would together bring a whole group to the driver.
+        budget = max(collect_limit // len(open_targets), 1)
+        small = [t for t in open_targets if t.size <= budget]
+        large = [t for t in open_targets if t.size > budget]
         if small:
             _finish(data, by, small)
         if large:
@@ -182,19 +185,23 @@ def exact_quantiles(
     buckets: int = 4096,
     collect_limit: int = 100_000,
     counts: dict[tuple, int] | None = None,
+    stats: dict[tuple, tuple[int, float, float]] | None = None,
 ) -> dict[tuple, dict[float, float | None]]:
     """Linear-interpolation quantiles of ``value`` per group of ``by``.
 
     Returns ``{group: {p: quantile}}``; a group with no non-null value is absent.
     When ``counts`` is given it receives each group's number of non-null values.
+    ``stats`` may pass each group's ``(count, min, max)`` of the non-null
+    values when the caller has them already, saving one pass.
     """
     data = df.select(*by, F.col(value).cast(T.DoubleType()).alias("_v")).filter(F.col("_v").isNotNull())
-    stats = {
-        tuple(r[c] for c in by): (r["_n"], r["_lo"], r["_hi"])
-        for r in data.groupBy(*by)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-        .collect()
-    }
+    if stats is None:
+        stats = {
+            tuple(r[c] for c in by): (r["_n"], r["_lo"], r["_hi"])
+            for r in data.groupBy(*by)
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+            .collect()
+        }
     if counts is not None:
         counts.update({g: s[0] for g, s in stats.items()})
     ranks: dict[tuple, list[int]] = {}

@@ -149,12 +149,12 @@ class PanelStudy:
             return self._cache[key]
 
     def current_panel(self) -> DataFrame:
-        return self._memo("current", lambda: materialize(current_panel(self.table("person_waves"))))
+        return self._memo("current", lambda: materialize(current_panel(self.table("person_waves")), "current_panel"))
 
     def corrected_panel(self) -> DataFrame:
         return self._memo(
             "corrected",
-            lambda: materialize(corrected_panel(self.current_panel(), self.table("corrections"))),
+            lambda: materialize(corrected_panel(self.current_panel(), self.table("corrections")), "corrected_panel"),
         )
 
     def income_median(self) -> tuple[float | None, int]:
@@ -167,7 +167,7 @@ class PanelStudy:
         def build():
             m, _ = self.income_median()
             hist = build_histories(self.corrected_panel(), "idpers", "year", cb.MIN_OBSERVATIONS)
-            return materialize(decode_study_variables(hist, m))
+            return materialize(decode_study_variables(hist, m), "histories")
 
         return self._memo("histories", build)
 

@@ -2,12 +2,14 @@
 cutting lineage safely.
 
 Long analyses reuse the same intermediate tables (the corrected panel, the
-person histories, the training split).  They are materialised with a reliable
-``checkpoint()`` into the shared folder the cluster names in
-``spark.checkpoint.dir``, so a lost executor never forces a recomputation
-from the raw deliveries and the query plans downstream stay short.  When a
-session names no checkpoint folder, stages are persisted (memory and disk)
-instead; Spark then recomputes lost blocks from the lineage.
+person histories, the training split).  They are written once as Parquet
+tables into the shared folder the cluster names in ``spark.checkpoint.dir``
+and read back, so a lost executor never forces a recomputation from the raw
+deliveries, the query plans downstream stay short, and every later query
+reads only the columns it needs (with filters pushed into the scan), which
+an RDD checkpoint of whole rows cannot offer.  When a session names no
+checkpoint folder, stages are persisted (memory and disk) instead; Spark
+then recomputes lost blocks from the lineage.
 """
 
 from __future__ import annotations
@@ -85,15 +87,19 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once and return a DataFrame over the stored rows.
 
-    With a checkpoint folder the rows are written there (reliable, survives
-    executor loss, truncates the lineage); without one they are persisted in
-    executor memory and disk.
+    With a checkpoint folder the rows are written there as a Parquet table in
+    a fresh folder of this run (reliable, survives executor loss, truncates
+    the lineage, keeps column pruning and filter pushdown for the readers);
+    without one they are persisted in executor memory and disk.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        path = f"{spark.conf.get(CHECKPOINT_CONF).rstrip('/')}/panelwave-stages/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
     return stored
