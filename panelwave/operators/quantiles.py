@@ -10,7 +10,7 @@ in a single aggregation buffer, which does not survive billions of incomes.
    aggregate, so the shuffle carries at most ``buckets`` rows per target and
    map task); the bucket holding the rank becomes the new range, tightened to
    the bucket's own minimum and maximum;
-3. once a range holds at most ``collect_limit`` rows, its distinct values and
+3. once a range holds at most its share of ``collect_limit`` rows, its distinct values and
    their counts are fetched and the rank is read off exactly.
 
 Every pass is a Spark job over the data; only bucket counts reach the driver.
@@ -57,13 +57,17 @@ def _in_range(t: _Target):
     return (F.col("_v") >= F.lit(t.lo)) & (F.col("_v") <= F.lit(t.hi))
 
 
-def _tag(targets: list[_Target], by: Sequence[str], bucket_expr) -> F.Column:
-    """Array of (tid, bucket) for every target whose group and range hold the row."""
+def _tagged(data: DataFrame, targets: list[_Target], by: Sequence[str], bucket_expr) -> DataFrame:
+    """Rows ``(t, _v)``, one per target whose group and range hold the value, ``t`` = (tid, bucket).
+
+    Written as ``explode`` and a plain filter (not a higher-order function)
+    so the projection stays inside whole-stage code generation.
+    """
     items = [
         F.when(_group_match(by, t.group) & _in_range(t), F.struct(F.lit(t.tid).alias("tid"), bucket_expr(t).alias("b")))
         for t in targets
     ]
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+    return data.select(F.explode(F.array(*items)).alias("t"), "_v").filter(F.col("t").isNotNull())
 
 
 def _bucket(buckets: int):
@@ -76,44 +80,67 @@ def _bucket(buckets: int):
     return expr
 
 
+def _probes(targets: list[_Target]) -> list[tuple[_Target, list[_Target]]]:
+    """Targets of one group with the same value range share one probe of the data.
+
+    The first pass looks at every group's whole range, so all quantiles of a
+    group (and both neighbours of an interpolated rank) read one set of
+    bucket counts instead of one set each.
+    """
+    shared: dict[tuple, list[_Target]] = {}
+    for t in targets:
+        shared.setdefault((t.group, t.lo, t.hi), []).append(t)
+    return [
+        (_Target(pid, group, 0, lo, hi, 0, 0), members) for pid, ((group, lo, hi), members) in enumerate(shared.items())
+    ]
+
+
 def _refine(data: DataFrame, by: Sequence[str], targets: list[_Target], buckets: int) -> None:
+    probes = _probes(targets)
+    # Bucket counts of all probes together stay within ``buckets`` rows.
+    per_probe = max(2, buckets // len(probes))
     rows = (
-        data.select(F.explode(_tag(targets, by, _bucket(buckets))).alias("t"), "_v")
+        _tagged(data, [p for p, _ in probes], by, _bucket(per_probe))
         .groupBy(F.col("t.tid").alias("tid"), F.col("t.b").alias("b"))
         .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
         .collect()
     )
-    per_target: dict[int, list] = {}
+    per_probe_rows: dict[int, list] = {}
     for r in rows:
-        per_target.setdefault(r["tid"], []).append(r)
-    for t in targets:
-        acc = t.below
-        for r in sorted(per_target.get(t.tid, []), key=lambda r: r["b"]):
-            if acc + r["n"] > t.rank:
-                t.below, t.size, t.lo, t.hi = acc, r["n"], r["lo"], r["hi"]
-                if t.lo == t.hi:
-                    t.value = t.lo
-                break
-            acc += r["n"]
+        per_probe_rows.setdefault(r["tid"], []).append(r)
+    for probe, members in probes:
+        counts = sorted(per_probe_rows.get(probe.tid, []), key=lambda r: r["b"])
+        for t in members:
+            acc = t.below
+            for r in counts:
+                if acc + r["n"] > t.rank:
+                    t.below, t.size, t.lo, t.hi = acc, r["n"], r["lo"], r["hi"]
+                    if t.lo == t.hi:
+                        t.value = t.lo
+                    break
+                acc += r["n"]
 
 
 def _finish(data: DataFrame, by: Sequence[str], targets: list[_Target]) -> None:
+    probes = _probes(targets)
     rows = (
-        data.select(F.explode(_tag(targets, by, lambda t: F.lit(0).cast("long"))).alias("t"), "_v")
+        _tagged(data, [p for p, _ in probes], by, lambda t: F.lit(0).cast("long"))
         .groupBy(F.col("t.tid").alias("tid"), "_v")
         .count()
         .collect()
     )
-    per_target: dict[int, list] = {}
+    per_probe_rows: dict[int, list] = {}
     for r in rows:
-        per_target.setdefault(r["tid"], []).append((r["_v"], r["count"]))
-    for t in targets:
-        acc = t.below
-        for value, n in sorted(per_target.get(t.tid, [])):
-            if acc + n > t.rank:
-                t.value = value
-                break
-            acc += n
+        per_probe_rows.setdefault(r["tid"], []).append((r["_v"], r["count"]))
+    for probe, members in probes:
+        values = sorted(per_probe_rows.get(probe.tid, []))
+        for t in members:
+            acc = t.below
+            for value, n in values:
+                if acc + n > t.rank:
+                    t.value = value
+                    break
+                acc += n
 
 
 def order_statistics(
@@ -123,7 +150,7 @@ def order_statistics(
     by: Sequence[str] = (),
     stats: dict[tuple, tuple[int, float, float]] | None = None,
     buckets: int = 4096,
-    collect_limit: int = 100_000,
+    collect_limit: int = 20_000,
 ) -> dict[tuple[tuple, int], float]:
     """Exact 0-based order statistics of ``value`` per group.
 
@@ -155,9 +182,9 @@ def order_statistics(
         open_targets = [t for t in targets if t.value is None]
         if not open_targets:
             break
-        # The collect budget is shared: many targets each fetching a large
+        # The collect budget is shared: many probes each fetching a large
         # range would together bring a whole group to the driver.
-        budget = max(collect_limit // len(open_targets), 1)
+        budget = max(collect_limit // len(_probes(open_targets)), 1)
         small = [t for t in open_targets if t.size <= budget]
         large = [t for t in open_targets if t.size > budget]
         if small:
@@ -183,7 +210,7 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     buckets: int = 4096,
-    collect_limit: int = 100_000,
+    collect_limit: int = 20_000,
     counts: dict[tuple, int] | None = None,
     stats: dict[tuple, tuple[int, float, float]] | None = None,
 ) -> dict[tuple, dict[float, float | None]]:
