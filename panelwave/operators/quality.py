@@ -2,8 +2,12 @@
 
 Every check first aggregates the large side down to one row per checked key
 (map-side combined), and only then joins with the small reference tables
-(manifests, value labels), which have a fixed or slowly growing size and are
-broadcast.  No check gathers rows on the driver.
+(manifests, value labels).  No join carries a broadcast hint: Spark
+broadcasts a side only when its measured size is under the session's
+threshold (from file statistics when planning, from the shuffle output with
+adaptive execution) and shuffles both sides otherwise, so a reference table
+that grows cannot overflow executor memory.  No check gathers rows on the
+driver.
 """
 
 from __future__ import annotations
@@ -44,7 +48,7 @@ def offending_values(
         "variable", F.col("code").alias("value")
     )
     coded_bad = counts.filter(F.col("variable").isin(list(coded))).join(
-        F.broadcast(allowed_codes), ["variable", "value"], "left_anti"
+        allowed_codes, ["variable", "value"], "left_anti"
     )
     scale_bad = counts.filter(
         F.col("variable").isin(list(scales)) & ~(F.col("value").between(lo, hi) | F.col("value").isin(list(nonresponse)))
@@ -56,7 +60,7 @@ def decode_with_labels(df: DataFrame, variables: Sequence[str], code_labels: Dat
     """Every value of ``variables`` with its label, level order and status."""
     long = long_values(df, variables, keys).withColumnRenamed("value", "code")
     labels = unique_labels(code_labels)
-    joined = long.join(F.broadcast(labels), ["variable", "code"], "left")
+    joined = long.join(labels, ["variable", "code"], "left")
     status = (
         F.when(F.col("code").isNull(), F.lit("missing"))
         .when(F.col("label").isNull(), F.lit("unlisted"))
@@ -119,23 +123,38 @@ def delivery_reconciliation(person_waves: DataFrame, deliveries: DataFrame) -> D
 
 
 def late_and_resent(person_waves: DataFrame, deliveries: DataFrame, ignore: Sequence[str]) -> DataFrame:
-    """Per wave: rows, rows not from the wave's own delivery, re-sent and changed person-years."""
-    own = deliveries.filter(F.col("kind") == "wave").groupBy("year").agg(
-        F.collect_set("delivery_id").alias("_own")
+    """Per wave: rows, rows not from the wave's own delivery, re-sent and changed person-years.
+
+    Rows are first counted per ``(year, delivery_id)`` (a partial aggregate
+    that shrinks the panel to one row per delivery and wave) before meeting
+    the wave deliveries, so no list of delivery ids is shipped to the rows.
+    A person-year is re-sent when its smallest and largest ``delivery_id``
+    differ, and changed when its smallest and largest content (all columns
+    but the ignored ones) differ: min and max combine map-side, so the pairs
+    need a single shuffle and no copy of a row is kept per pair.
+    """
+    own = deliveries.filter(F.col("kind") == "wave").select("year", "delivery_id").distinct().withColumn(
+        "_own", F.lit(True)
     )
-    rows = person_waves.join(F.broadcast(own), "year", "left").groupBy("year").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(~F.coalesce(F.array_contains("_own", F.col("delivery_id")), F.lit(False)), 1)).alias("late_rows"),
+    per_delivery = person_waves.groupBy("year", "delivery_id").agg(F.count(F.lit(1)).alias("_n"))
+    rows = (
+        per_delivery.join(own, ["year", "delivery_id"], "left")
+        .groupBy("year")
+        .agg(
+            F.sum("_n").alias("rows"),
+            F.sum(F.when(F.col("_own").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("late_rows"),
+        )
     )
-    content = [c for c in person_waves.columns if c not in set(ignore) | {"idpers", "year"}]
-    versions = person_waves.select("idpers", "year", "delivery_id", F.struct(*content).alias("_v")).distinct()
-    per_pair = versions.groupBy("idpers", "year").agg(
-        F.count_distinct("delivery_id").alias("_deliveries"),
-        F.count_distinct("_v").alias("_versions"),
+    content = F.struct(*[c for c in person_waves.columns if c not in set(ignore) | {"idpers", "year"}])
+    per_pair = person_waves.groupBy("idpers", "year").agg(
+        F.min("delivery_id").alias("_d_lo"),
+        F.max("delivery_id").alias("_d_hi"),
+        F.min(content).alias("_v_lo"),
+        F.max(content).alias("_v_hi"),
     )
-    pairs = per_pair.filter(F.col("_deliveries") >= 2).groupBy("year").agg(
+    pairs = per_pair.filter(F.col("_d_lo") != F.col("_d_hi")).groupBy("year").agg(
         F.count(F.lit(1)).alias("resent_pairs"),
-        F.count(F.when(F.col("_versions") >= 2, 1)).alias("changed_pairs"),
+        F.count(F.when(~F.col("_v_lo").eqNullSafe(F.col("_v_hi")), 1)).alias("changed_pairs"),
     )
     return rows.join(pairs, "year", "left").select(
         "year",

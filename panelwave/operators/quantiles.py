@@ -63,11 +63,20 @@ def _tagged(data: DataFrame, targets: list[_Target], by: Sequence[str], bucket_e
     Written as ``explode`` and a plain filter (not a higher-order function)
     so the projection stays inside whole-stage code generation.
     """
+    conds = [_group_match(by, t.group) & _in_range(t) for t in targets]
     items = [
-        F.when(_group_match(by, t.group) & _in_range(t), F.struct(F.lit(t.tid).alias("tid"), bucket_expr(t).alias("b")))
-        for t in targets
+        F.when(cond, F.struct(F.lit(t.tid).alias("tid"), bucket_expr(t).alias("b"))) for cond, t in zip(conds, targets)
     ]
-    return data.select(F.explode(F.array(*items)).alias("t"), "_v").filter(F.col("t").isNotNull())
+    # After the first pass the ranges are narrow: drop the rows outside all
+    # of them with plain comparisons before anything is built per row.
+    inside = conds[0]
+    for cond in conds[1:]:
+        inside = inside | cond
+    return (
+        data.filter(inside)
+        .select(F.explode(F.array(*items)).alias("t"), "_v")
+        .filter(F.col("t").isNotNull())
+    )
 
 
 def _bucket(buckets: int):

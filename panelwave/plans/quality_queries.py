@@ -66,10 +66,10 @@ def wave_item_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         study.table("wave_variables")
         .groupBy("template", "year")
         .agg(F.first("present").alias("asked"))
-        .join(F.broadcast(mapping), "template")
+        .join(mapping, "template")
         .select("item", "year", "asked")
     )
-    return coverage.join(F.broadcast(asked), ["item", "year"], "left").select(
+    return coverage.join(asked, ["item", "year"], "left").select(
         "item", "year", "rows", "valid", "nonresponse", "missing", "asked"
     )
 
