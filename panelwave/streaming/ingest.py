@@ -18,6 +18,7 @@ own checkpoint keeps its offsets, so a restart resumes without duplicates.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from panelwave.operators.panel import latest_per_key
 from panelwave.plans import codebook as cb
 from panelwave.sources.tables import PERSON_WAVES
-from panelwave.streaming.store import VersionedStore
+from panelwave.streaming.store import VersionedStore, completed_folders
 
 PANEL_KEY = ("idpers", "year")
 DELIVERY_ORDER = ("delivered_at", "delivery_id")
@@ -53,6 +54,25 @@ def merge_source(store: VersionedStore, source_id: str, rows: DataFrame) -> list
     return years
 
 
+def staged_by_delivery(spark: SparkSession, person_waves: DataFrame, folder: str) -> DataFrame:
+    """``person_waves`` stored once, partitioned by ``delivery_id``.
+
+    Merging deliveries one at a time would otherwise scan the whole table
+    once per delivery; after this single pass (no shuffle: every task writes
+    its rows into their delivery's folder) a merge reads only its own
+    delivery's files by partition pruning.  A staging that completed in an
+    earlier run is reused, so a restart does not stage again; an unfinished
+    one is left aside and a fresh folder is written.
+    """
+    done = completed_folders(spark, f"{folder}/run-*")
+    if done:
+        path = done[0]
+    else:
+        path = f"{folder}/run-{uuid.uuid4().hex}"
+        person_waves.write.partitionBy("delivery_id").parquet(path)
+    return spark.read.schema(PERSON_WAVES).parquet(path)
+
+
 def upsert_deliveries(
     spark: SparkSession,
     person_waves: DataFrame,
@@ -69,6 +89,9 @@ def upsert_deliveries(
     store = panel_store(spark, store_path)
     done = store.merged_sources()
     manifest = deliveries.select("delivery_id", "delivered_at").orderBy("delivered_at", "delivery_id").collect()
+    if all(f"delivery-{entry['delivery_id']}" in done for entry in manifest):
+        return store.read().withColumn("merged_delivery_id", F.col("delivery_id"))
+    person_waves = staged_by_delivery(spark, person_waves, f"{store_path}/_staged")
     merged_now = 0
     for entry in manifest:
         source_id = f"delivery-{entry['delivery_id']}"

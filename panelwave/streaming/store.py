@@ -118,3 +118,14 @@ class VersionedStore:
         entries = [(source_id, seq, str(p), version) for p in parts]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
         self.log().extend(dict(zip(LOG_SCHEMA.fieldNames(), e)) for e in entries)
+
+
+def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose Spark write job committed (they hold ``_SUCCESS``), sorted."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(marker)
+    if found is None:
+        return []
+    return sorted(str(status.getPath().getParent().toString()) for status in found)
