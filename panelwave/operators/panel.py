@@ -116,20 +116,28 @@ def future(entity: str, time: str) -> Window:
     )
 
 
-def count_per_entity(df: DataFrame, entity: str = "idpers", name: str = "n_rows") -> DataFrame:
-    """Add each entity's row count to its rows."""
-    return df.withColumn(name, F.count(F.lit(1)).over(person_window(entity)))
+def count_per_entity(df: DataFrame, entity: str = "idpers", name: str = "n_rows", time: str | None = None) -> DataFrame:
+    """Add each entity's row count to its rows.
+
+    With ``time`` the count runs over the whole time-ordered frame, so it
+    shares one sort with the time-ordered windows that follow it.
+    """
+    window = person_window(entity)
+    if time is not None:
+        window = window.orderBy(F.col(time).asc()).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.withColumn(name, F.count(F.lit(1)).over(window))
 
 
 def keep_min_observations(
-    df: DataFrame, entity: str = "idpers", n: int = 3, count_col: str = "n_rows"
+    df: DataFrame, entity: str = "idpers", n: int = 3, count_col: str = "n_rows", time: str | None = None
 ) -> DataFrame:
     """Keep entities with at least ``n`` rows; adds the row count as ``count_col``.
 
     This is a semi-join of the rows on the qualifying keys, written as a
-    window count so it shares the per-entity partitioning with later windows.
+    window count so it shares the per-entity partitioning (and, with
+    ``time``, the sort) with later windows.
     """
-    return count_per_entity(df, entity, count_col).filter(F.col(count_col) >= n)
+    return count_per_entity(df, entity, count_col, time).filter(F.col(count_col) >= n)
 
 
 def fill_forward(c: Column, entity: str, time: str) -> Column:
@@ -198,7 +206,7 @@ def build_histories(
     * ``event_year`` / ``years_since_first_child``: see :func:`event_time`,
     * ``obs_index``: position among the kept rows.
     """
-    kept = keep_min_observations(corrected, entity, min_rows)
+    kept = keep_min_observations(corrected, entity, min_rows, time=time)
     filled = kept.withColumn(
         "ownkid_new", fill_forward(F.when(F.col("ownkid") >= 0, F.col("ownkid")), entity, time)
     ).filter(F.col("ownkid_new").isNotNull())
@@ -207,9 +215,10 @@ def build_histories(
         "parenthood",
         F.when(F.col("running_sum") >= 1, F.lit("has_children")).otherwise(F.lit("no_children")),
     )
-    event, since = event_time(F.col("first_child"), entity, time)
+    event, _ = event_time(F.col("first_child"), entity, time)
+    # The offset reads the stored event year, so the two fills run once.
     return (
         flagged.withColumn("event_year", event)
-        .withColumn("years_since_first_child", since)
+        .withColumn("years_since_first_child", F.col(time) - F.col("event_year"))
         .withColumn("obs_index", observation_index(entity, time))
     )
