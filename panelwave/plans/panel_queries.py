@@ -71,8 +71,8 @@ def observation_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return corrected.select("idpers", "year", obs_index_col("idpers", "year").cast("int").alias("obs_index"))
 
 
-def _histories(spark: SparkSession, base_dir: str) -> DataFrame:
-    return study_for(spark, base_dir).histories()
+def _histories(spark: SparkSession, base_dir: str, income: bool = False) -> DataFrame:
+    return study_for(spark, base_dir).histories(income=income)
 
 
 def running_child_sum(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def panel_histories(spark: SparkSession, base_dir: str) -> DataFrame:
     """The person histories: corrected-panel columns plus the event columns."""
     study = study_for(spark, base_dir)
     panel_cols = study.corrected_panel().columns
-    return study.histories().select(*panel_cols, *HISTORY_EXTRA)
+    return study.histories(income=False).select(*panel_cols, *HISTORY_EXTRA)
 
 
 def decode_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def global_income_median(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def income_median_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """``above`` / ``below`` the pooled income median for every history row."""
-    return _histories(spark, base_dir).select("idpers", "year", "iptotni", "income_level")
+    return _histories(spark, base_dir, income=True).select("idpers", "year", "iptotni", "income_level")
 
 
 def clean_sentinels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def clean_sentinels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def infer_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct levels of the coded scales and the income label, ranked in their own order."""
-    hist = _histories(spark, base_dir)
+    hist = _histories(spark, base_dir, income=True)
     scales = [("p_n04", "p_n04"), ("p_n14", "p_n14"), ("p_f04", "p_f04")]
     items = [
         F.struct(

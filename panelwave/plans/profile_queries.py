@@ -31,8 +31,8 @@ def known_sex() -> F.Column:
     return F.col("sex_fct") != F.lit("other")
 
 
-def _hist(spark: SparkSession, base_dir: str) -> DataFrame:
-    return study_for(spark, base_dir).histories()
+def _hist(spark: SparkSession, base_dir: str, income: bool = False) -> DataFrame:
+    return study_for(spark, base_dir).histories(income=income)
 
 
 # --- profiles ---------------------------------------------------------------
@@ -207,7 +207,7 @@ def support_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def demographic_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Level counts and shares of the decoded demographic factors."""
     return summarize_categorical(
-        _hist(spark, base_dir), ["sex_fct", "marriage", "separation", "langregion", "parenthood", "income_level"]
+        _hist(spark, base_dir, income=True), ["sex_fct", "marriage", "separation", "langregion", "parenthood", "income_level"]
     )
 
 

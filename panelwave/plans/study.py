@@ -117,14 +117,20 @@ def clean_outcomes(df: DataFrame) -> DataFrame:
     )
 
 
-def decode_study_variables(df: DataFrame, income_median: float | None) -> DataFrame:
-    """All decoded analysis variables of the study on top of the history columns."""
-    out = decode_demographics(df)
-    out = out.withColumn("polideology", polideology(F.col("p_p10")))
-    out = out.withColumn(
+def with_income_level(df: DataFrame, income_median: float | None) -> DataFrame:
+    """Add ``income_level``: above or below the pooled income median (null without one)."""
+    return df.withColumn(
         "income_level",
         median_split(F.col("iptotni"), income_median) if income_median is not None else F.lit(None).cast("string"),
     )
+
+
+def decode_study_variables(df: DataFrame) -> DataFrame:
+    """The decoded analysis variables of the study on top of the history columns,
+    except the income level, which waits for the pooled median (see
+    :func:`with_income_level`)."""
+    out = decode_demographics(df)
+    out = out.withColumn("polideology", polideology(F.col("p_p10")))
     out = support_bands(out)
     out = sleep_problems(out)
     return clean_outcomes(out)
@@ -161,16 +167,28 @@ class PanelStudy:
         """Exact pooled median of total income over the corrected panel, and its count."""
         return self._memo("median", lambda: exact_median(self.corrected_panel(), "iptotni"))
 
-    def histories(self) -> DataFrame:
-        """Person histories with the decoded study variables, materialised."""
+    def base_histories(self) -> DataFrame:
+        """Person histories with the decoded study variables but the income level, materialised."""
 
         def build():
-            m, _ = self.income_median()
             hist = build_histories(self.corrected_panel(), "idpers", "year", cb.MIN_OBSERVATIONS)
-            return materialize(decode_study_variables(hist, m), "histories")
+            return materialize(decode_study_variables(hist), "histories")
 
         return self._memo("histories", build)
 
+    def histories(self, income: bool = True) -> DataFrame:
+        """Person histories with the decoded study variables.
+
+        ``income_level`` needs the exact pooled median, a few passes over the
+        corrected panel; queries that do not use it pass ``income=False`` and
+        never wait for it.
+        """
+        base = self.base_histories()
+        if not income:
+            return base
+        m, _ = self.income_median()
+        return with_income_level(base, m)
+
     def memo(self, key: str, build):
         """Cache any further shared stage of this study (for example a split)."""
         return self._memo(key, build)
