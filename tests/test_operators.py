@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwave.functions.recode import classify, harmonize_item, median_split, sentinel_to_null
+from panelwave.operators.columns import all_of, drop_columns, ends_with, matches, patch_cells, resolve, select_columns, starts_with
 from panelwave.operators.describe import histogram
 from panelwave.operators.panel import apply_corrections, build_histories, latest_per_key
 from panelwave.operators.sampling import hash_order_key, stratified_split
@@ -167,3 +168,21 @@ def test_stratified_split_is_exact_and_independent_of_partitioning(spark):
         assert all(first[k] == "test" for k in ordered[cut:])
     key = df.select(hash_order_key(42, ["idpers", "year"]).alias("h")).first()["h"]
     assert key == hashlib.md5(b"42:1:2001").hexdigest()
+
+
+def test_column_selectors_and_cell_patches(spark):
+    df = spark.createDataFrame(
+        [(63186101, 2004, 2, 24, 0), (63186102, 2004, 1, 24, -1), (63186102, 2005, 1, None, 0)],
+        "idpers long, year int, SEX04 int, age04 int, ownkid04 int",
+    )
+    assert resolve(df.columns, ends_with("04")) == ["SEX04", "age04", "ownkid04"]
+    assert resolve(df.columns, "year", matches("^sex"), "idpers") == ["year", "SEX04", "idpers"]
+    assert select_columns(df, starts_with("AGE"), "idpers").columns == ["age04", "idpers"]
+    assert drop_columns(df, matches("kid|sex")).columns == ["idpers", "year", "age04"]
+    with pytest.raises(ValueError):
+        drop_columns(df, all_of(["year", "p04c06"]))
+    patched = patch_cells(df, "SEX04", F.col("idpers") == 63186101, 1)
+    patched = patch_cells(patched, "ownkid04", (F.col("idpers") == 63186102) & (F.col("age04") == 24), 1)
+    got = [(r["idpers"], r["year"], r["SEX04"], r["ownkid04"]) for r in patched.orderBy("idpers", "year").collect()]
+    # The unknown age of the last row leaves it unpatched.
+    assert got == [(63186101, 2004, 1, 0), (63186102, 2004, 1, 1), (63186102, 2005, 1, 0)]
