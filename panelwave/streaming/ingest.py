@@ -18,6 +18,7 @@ own checkpoint keeps its offsets, so a restart resumes without duplicates.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -54,21 +55,24 @@ def merge_source(store: VersionedStore, source_id: str, rows: DataFrame) -> list
     return years
 
 
-def staged_by_delivery(spark: SparkSession, person_waves: DataFrame, folder: str) -> DataFrame:
+def staged_by_delivery(spark: SparkSession, person_waves: DataFrame, folder: str, delivery_ids: list[int]) -> DataFrame:
     """``person_waves`` stored once, partitioned by ``delivery_id``.
 
     Merging deliveries one at a time would otherwise scan the whole table
     once per delivery; after this single pass (no shuffle: every task writes
     its rows into their delivery's folder) a merge reads only its own
-    delivery's files by partition pruning.  A staging that completed in an
-    earlier run is reused, so a restart does not stage again; an unfinished
-    one is left aside and a fresh folder is written.
+    delivery's files by partition pruning.  The staging is keyed by the
+    manifest's delivery ids: a restart over the same manifest reuses a
+    staging that completed before, while a manifest with new deliveries
+    stages afresh, so no later delivery is ever looked up in an older copy.
+    An unfinished staging is left aside and a fresh folder is written.
     """
-    done = completed_folders(spark, f"{folder}/run-*")
+    fingerprint = hashlib.sha1(",".join(str(d) for d in sorted(delivery_ids)).encode()).hexdigest()[:20]
+    done = completed_folders(spark, f"{folder}/{fingerprint}/run-*")
     if done:
         path = done[0]
     else:
-        path = f"{folder}/run-{uuid.uuid4().hex}"
+        path = f"{folder}/{fingerprint}/run-{uuid.uuid4().hex}"
         person_waves.write.partitionBy("delivery_id").parquet(path)
     return spark.read.schema(PERSON_WAVES).parquet(path)
 
@@ -91,7 +95,9 @@ def upsert_deliveries(
     manifest = deliveries.select("delivery_id", "delivered_at").orderBy("delivered_at", "delivery_id").collect()
     if all(f"delivery-{entry['delivery_id']}" in done for entry in manifest):
         return store.read().withColumn("merged_delivery_id", F.col("delivery_id"))
-    person_waves = staged_by_delivery(spark, person_waves, f"{store_path}/_staged")
+    person_waves = staged_by_delivery(
+        spark, person_waves, f"{store_path}/_staged", [entry["delivery_id"] for entry in manifest]
+    )
     merged_now = 0
     for entry in manifest:
         source_id = f"delivery-{entry['delivery_id']}"

@@ -79,3 +79,20 @@ def test_delivery_merge_stopped_half_way_resumes(spark):
     assert canonical([tuple(r) for r in merged.select(*cols).collect()]) == expected
     assert canonical([tuple(r) for r in again.select(*cols).collect()]) == expected
     assert merged.filter(F.col("merged_delivery_id") != F.col("delivery_id")).count() == 0
+
+
+def test_delivery_merge_picks_up_deliveries_that_arrive_later(spark):
+    base = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-restart-")
+    person_waves = read_table(spark, base, "person_waves")
+    deliveries = read_table(spark, base, "deliveries")
+    store = os.path.join(work, "store")
+    cut = deliveries.agg(F.percentile_approx(F.col("delivered_at"), 0.5)).first()[0]
+    early = deliveries.filter(F.col("delivered_at") <= F.lit(cut))
+    early_rows = person_waves.join(early.select("delivery_id"), "delivery_id", "left_semi")
+    upsert_deliveries(spark, early_rows, early, store).count()
+    # The rest of the deliveries arrive after the first run finished.
+    merged = upsert_deliveries(spark, person_waves, deliveries, store)
+    want = panel_queries.current_panel(spark, base)
+    cols = want.columns
+    assert canonical([tuple(r) for r in merged.select(*cols).collect()]) == canonical([tuple(r) for r in want.collect()])
