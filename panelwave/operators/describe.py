@@ -9,6 +9,7 @@ aggregate row read back as literals, never a join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -139,28 +140,26 @@ def summarize_numeric(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
             F.array(*[F.struct(F.lit(name).alias("variable"), c.cast("double").alias("value")) for name, c in cols.items()])
         ).alias("_p")
     ).select("_p.variable", "_p.value")
+    # One aggregate gives the moments and each variable's count and extremes,
+    # which the quantile search then reuses instead of a pass of its own.
     moments = long.groupBy("variable").agg(
         F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("long").alias("n_missing"),
+        F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sd"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    )
-    q = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["variable"])
-    spark = df.sparkSession
-    quart = spark.createDataFrame(
-        [(g[0], v[0.25], v[0.5], v[0.75]) for g, v in q.items()],
-        "variable string, q1 double, median double, q3 double",
-    )
-    out = moments.join(quart, "variable", "left")
-    return out.select(
-        "variable",
-        "n_missing",
-        "mean",
-        F.when(~F.isnan("sd"), F.col("sd")).alias("sd"),
-        "min",
-        "q1",
-        "median",
-        "q3",
-        "max",
+    ).collect()
+    stats = {(r["variable"],): (r["n"], r["min"], r["max"]) for r in moments if r["n"] > 0}
+    q = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["variable"], stats=stats)
+    rows = []
+    for r in moments:
+        quart = q.get((r["variable"],), {})
+        sd = r["sd"] if r["sd"] is not None and not math.isnan(r["sd"]) else None
+        rows.append(
+            (r["variable"], r["n_missing"], r["mean"], sd, r["min"], quart.get(0.25), quart.get(0.5), quart.get(0.75), r["max"])
+        )
+    return df.sparkSession.createDataFrame(
+        rows,
+        "variable string, n_missing long, mean double, sd double, min double, q1 double, median double, q3 double, max double",
     )
