@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwave.llm.decontamination import find_contamination
 from panelwave.llm.exact_dedup import exact_groups
 from panelwave.llm.language import identify_languages, learn_languages
+from panelwave.llm.near_dedup import near_duplicates
 from panelwave.llm.packing import pack_documents
 from panelwave.llm.quality import learn_quality, score_quality
 from panelwave.llm.samples import held_out
 from panelwave.llm.secret_scan import scan_secrets
 from panelwave.llm.sharding import shard_by_bytes
+from panelwave.llm.surrogates import replace_personal_data
 from panelwave.llm.url_filter import filter_urls
 from panelwave.sources.tables import table_path
 
@@ -79,3 +83,27 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _read(spark, base_dir, "documents")
     found = identify_languages(docs, learn_languages(docs))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def anonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's text with surrogates for personal data.
+
+    The environment variable ``SURROGATE_KEY`` holds the key; with the same one
+    later runs give the same surrogates.  Without it they fit this run alone.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return replace_personal_data(_read(spark, base_dir, "documents"), key)
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items."""
+    found = find_contamination(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_duplicates(_read(spark, base_dir, "documents"))
