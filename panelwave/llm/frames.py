@@ -26,10 +26,22 @@ def filled(text_col: str) -> Column:
     return F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH = 8 << 20
+
+
 def map_arrow(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: T.StructType
 ) -> DataFrame:
-    """``mapInArrow`` whose function needs no copy of this package on the executors."""
+    """``mapInArrow`` whose function needs no copy of this package on the executors.
+
+    Rows with whole texts are large, and a batch is held several times over on
+    either side of the border to Python, so from here on the session sends
+    batches of at most 8 MB.
+    """
+    conf = df.sparkSession.conf
+    if int(conf.get(BATCH_BYTES).rstrip("b")) > SMALL_BATCH:
+        conf.set(BATCH_BYTES, str(SMALL_BATCH))
     ship_by_value(*[name for name in list(sys.modules) if name.startswith(__package__)])
     return df.mapInArrow(function, schema)
 

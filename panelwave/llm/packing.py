@@ -31,7 +31,7 @@ from panelwave.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-WORD_CACHE = 400_000  # words a Python worker remembers, about 100 MB
+WORD_CACHE = 250_000  # words a Python worker remembers, about 60 MB
 TEXTS_AT_ONCE = 200
 PIECES_PER_RANKING = 10_000
 
