@@ -27,7 +27,7 @@ def filled(text_col: str) -> Column:
 
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-SMALL_BATCH = 8 << 20
+BATCH_DEFAULT, SMALL_BATCH = f"{64 << 20}b", f"{8 << 20}b"
 
 
 def map_arrow(
@@ -37,11 +37,11 @@ def map_arrow(
 
     Rows with whole texts are large, and a batch is held several times over on
     either side of the border to Python, so from here on the session sends
-    batches of at most 8 MB.
+    batches of at most 8 MB, unless it has a size of its own.
     """
     conf = df.sparkSession.conf
-    if int(conf.get(BATCH_BYTES).rstrip("b")) > SMALL_BATCH:
-        conf.set(BATCH_BYTES, str(SMALL_BATCH))
+    if conf.get(BATCH_BYTES) == BATCH_DEFAULT:
+        conf.set(BATCH_BYTES, SMALL_BATCH)
     ship_by_value(*[name for name in list(sys.modules) if name.startswith(__package__)])
     return df.mapInArrow(function, schema)
 
