@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwave.plans.study import study_for
 from panelwave.session import work_dir
-from panelwave.sources.tables import PERSON_WAVES
-from panelwave.streaming.ingest import ingest_stream, stream_person_waves, upsert_deliveries
+from panelwave.sources.tables import PERSON_WAVES, table_path
+from panelwave.streaming.ingest import ingest_stream, upsert_deliveries
 from panelwave.streaming.profile import stream_event_study
 
 PANEL_COLUMNS = PERSON_WAVES.fieldNames()
@@ -38,12 +38,12 @@ def incremental_panel_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_panel_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current panel maintained from ``person_waves`` read as a stream."""
-    stream = stream_person_waves(spark, base_dir, "person_waves.parquet")
-    return ingest_stream(spark, stream, state_dir(spark, base_dir, "ingest")).select(*PANEL_COLUMNS)
+    path = table_path(base_dir, "person_waves")
+    return ingest_stream(spark, path, state_dir(spark, base_dir, "ingest")).select(*PANEL_COLUMNS)
 
 
 def streaming_event_study_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flagship event-study profile maintained while ``person_waves`` streams in."""
-    stream = stream_person_waves(spark, base_dir, "person_waves.parquet")
+    path = table_path(base_dir, "person_waves")
     corrections = study_for(spark, base_dir).table("corrections")
-    return stream_event_study(spark, stream, corrections, state_dir(spark, base_dir, "event_profile"))
+    return stream_event_study(spark, path, corrections, state_dir(spark, base_dir, "event_profile"))

@@ -20,7 +20,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def build_session(
@@ -72,34 +71,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Folder for tables the library stores (panel stores, stream state).
+    """Folder for tables the library stores (panel stores, stream state), below the shared checkpoint folder.
 
-    The shared checkpoint folder when the session names one, else the
-    session's SQL warehouse folder, which is where a cluster keeps tables.
+    Fails when the session names none: any other folder might be local to one machine.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    base = configured or spark.conf.get(WAREHOUSE_CONF)
-    return f"{base.rstrip('/')}/panelwave"
-
-
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder below :func:`work_dir` for one run of a job."""
-    return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex}"
+    if not checkpoint_dir(spark):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+    return f"{spark.conf.get(CHECKPOINT_CONF).rstrip('/')}/panelwave"
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Compute ``df`` once and return a DataFrame over the stored rows.
 
     With a checkpoint folder the rows are written there as a Parquet table in
     a fresh folder of this run (reliable, survives executor loss, truncates
     the lineage, keeps column pruning and filter pushdown for the readers);
-    without one they are persisted in executor memory and disk.
+    without one they are persisted in executor memory and disk.  A table that is
+    partitioned by some columns lets readers skip the files of other values.
     """
     spark = df.sparkSession
     if checkpoint_dir(spark):
         path = f"{spark.conf.get(CHECKPOINT_CONF).rstrip('/')}/panelwave-stages/{name}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
+        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
     stored.count()
     return stored

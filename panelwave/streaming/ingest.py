@@ -5,8 +5,10 @@ panel, split into parts by wave year:
 
 * :func:`upsert_deliveries` walks the delivery manifest in ``delivered_at``
   order (ties by ``delivery_id``) and merges each delivery's rows;
-* :func:`ingest_stream` reads ``person_waves`` files as a Structured
-  Streaming source and merges each micro-batch in ``foreachBatch``.
+* :func:`ingest_stream` reads the files of ``person_waves`` as a Structured
+  Streaming source and merges each micro-batch in ``foreachBatch``.  A file
+  that was replaced counts as new: the whole table is then read again, which
+  is safe, as the latest delivery wins whatever was merged before.
 
 A merge reads only the years the source touches, keeps the latest delivered
 row per person-year (later ``delivered_at`` wins, ties by higher
@@ -48,6 +50,7 @@ def merge_source(store: VersionedStore, source_id: str, rows: DataFrame) -> list
     rows = rows.filter(F.col("year").between(cb.FIRST_WAVE, cb.LAST_WAVE)).select(*PERSON_WAVES.fieldNames())
     years = sorted(r["year"] for r in rows.select("year").distinct().collect())
     if not years:
+        store.commit(source_id, rows, [])
         return []
     existing = store.read_parts([str(y) for y in years])
     merged = latest_per_key(existing.unionByName(rows), PANEL_KEY, DELIVERY_ORDER)
@@ -67,7 +70,7 @@ def staged_by_delivery(spark: SparkSession, person_waves: DataFrame, folder: str
     stages afresh, so no later delivery is ever looked up in an older copy.
     An unfinished staging is left aside and a fresh folder is written.
     """
-    fingerprint = hashlib.sha1(",".join(str(d) for d in sorted(delivery_ids)).encode()).hexdigest()[:20]
+    fingerprint = hashlib.sha1(",".join(str(d) for d in sorted(delivery_ids, key=str)).encode()).hexdigest()[:20]
     done = completed_folders(spark, f"{folder}/{fingerprint}/run-*")
     if done:
         path = done[0]
@@ -86,13 +89,18 @@ def upsert_deliveries(
 ) -> DataFrame:
     """Merge every delivery into the stored panel, oldest first, and return the panel.
 
+    Rows of a delivery that the manifest lacks are merged too, by the time of
+    their first row.
     ``stop_after`` merges at most that many new deliveries in this call (to
     spread a backlog over several runs); a later call continues.  The result
     adds ``merged_delivery_id``, the delivery whose row is current.
     """
     store = panel_store(spark, store_path)
     done = store.merged_sources()
-    manifest = deliveries.select("delivery_id", "delivered_at").orderBy("delivered_at", "delivery_id").collect()
+    listed = deliveries.select("delivery_id", "delivered_at")
+    found = person_waves.groupBy("delivery_id").agg(F.min("delivered_at").alias("delivered_at"))
+    unlisted = found.join(listed, "delivery_id", "left_anti")
+    manifest = listed.unionByName(unlisted).orderBy("delivered_at", "delivery_id").collect()
     if all(f"delivery-{entry['delivery_id']}" in done for entry in manifest):
         return store.read().withColumn("merged_delivery_id", F.col("delivery_id"))
     person_waves = staged_by_delivery(
@@ -105,19 +113,33 @@ def upsert_deliveries(
             continue
         if stop_after is not None and merged_now >= stop_after:
             break
-        merge_source(store, source_id, person_waves.filter(F.col("delivery_id") == F.lit(entry["delivery_id"])))
+        merge_source(store, source_id, person_waves.filter(F.col("delivery_id").eqNullSafe(F.lit(entry["delivery_id"]))))
         merged_now += 1
     return store.read().withColumn("merged_delivery_id", F.col("delivery_id"))
 
 
-def stream_person_waves(spark: SparkSession, folder: str, file_glob: str, max_files: int = 1) -> DataFrame:
-    """``person_waves`` files of ``folder`` as a streaming DataFrame with the declared schema."""
-    return (
-        spark.readStream.schema(PERSON_WAVES)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+def stream_person_waves(spark: SparkSession, path: str, max_files: int = 64) -> DataFrame:
+    """The ``person_waves`` table at ``path``, one file or a folder of files, as a streaming DataFrame."""
+    # as a pattern, since a plain path would have to be a folder
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(PERSON_WAVES).option("maxFilesPerTrigger", max_files).parquet(pattern)
+
+
+def input_generation(spark: SparkSession, path: str, state_path: str) -> int:
+    """How often files that were read before have been replaced; to be asked once before each run.
+
+    A stream remembers files by name only, so a new generation needs progress of its own.
+    """
+    now = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+    runs = completed_folders(spark, f"{state_path}/_inputs/*")
+    generation = int(runs[-1].rsplit("/", 1)[1].split("-")[0]) if runs else 0
+    if runs:
+        before = spark.read.parquet(runs[-1]).toDF("path", "old_time", "old_length")
+        generation += not before.join(now, "path").filter(
+            (F.col("old_time") != F.col("modificationTime")) | (F.col("old_length") != F.col("length"))
+        ).isEmpty()
+    now.write.parquet(f"{state_path}/_inputs/{generation:06d}-{len(runs):06d}")
+    return generation
 
 
 def run_stream(
@@ -138,12 +160,13 @@ def run_stream(
         raise query.exception()
 
 
-def ingest_stream(spark: SparkSession, stream: DataFrame, store_path: str) -> DataFrame:
-    """Keep the stored current panel up to date from a stream of ``person_waves`` rows."""
+def ingest_stream(spark: SparkSession, path: str, store_path: str) -> DataFrame:
+    """Bring the stored current panel up to date with the ``person_waves`` table at ``path``."""
     store = panel_store(spark, store_path)
+    generation = input_generation(spark, path, store_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_source(store, f"batch-{batch_id}", batch)
+        merge_source(store, f"batch-{generation}-{batch_id}", batch)
 
-    run_stream(stream, f"{store_path}/_stream", handle)
+    run_stream(stream_person_waves(spark, path), f"{store_path}/_stream/{generation}", handle)
     return store.read()

@@ -8,10 +8,12 @@ adding the new rows alone.  Each micro-batch therefore
 2. takes the persons the batch touched, rebuilds exactly their histories
    from the stored panel and the corrections, and
 3. writes their *contributions*: per person and profile cell, the row count,
-   the outcome sum and the outcome count, tagged with the batch id, plus a
+   the outcome sum and the outcome count, tagged with a growing number, plus a
    zero row per touched person so that a person who leaves the profile
    also replaces their older contributions.
 
+Persons whose corrections changed since the last run are rebuilt the same way.
+
 The profile is the sum over the newest contribution of every person.  The
 contribution store is append-only and committed per batch, so a restart
 recomputes an unfinished batch from the stored panel and never counts a
@@ -27,8 +29,8 @@ from pyspark.sql import types as T
 from panelwave.functions.recode import decode_labels, sentinel_to_null
 from panelwave.operators.panel import apply_corrections, build_histories
 from panelwave.plans import codebook as cb
-from panelwave.streaming.ingest import merge_source, panel_store, run_stream
-from panelwave.streaming.store import VersionedStore
+from panelwave.streaming.ingest import input_generation, merge_source, panel_store, run_stream, stream_person_waves
+from panelwave.streaming.store import VersionedStore, completed_folders
 
 CONTRIBUTION_SCHEMA = T.StructType(
     [
@@ -77,20 +79,29 @@ def profile_from_contributions(contributions: DataFrame) -> DataFrame:
     )
 
 
-def stream_event_study(
-    spark: SparkSession, stream: DataFrame, corrections: DataFrame, state_path: str
-) -> DataFrame:
-    """Run the stream to the end of its input and return the current profile."""
+def changed_corrections(spark: SparkSession, corrections: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, str]:
+    """The persons whose corrections differ from those of the last run, the present digests, and where to note them."""
+    digest = F.sum(F.xxhash64(*corrections.columns).cast("decimal(38,0)"))
+    now = corrections.groupBy("idpers").agg(digest.alias("digest"))
+    runs = completed_folders(spark, f"{folder}/*")
+    path = f"{folder}/{len(runs):06d}"
+    if not runs:  # noted before anything is built on them, so that a stopped first run finds them
+        now.write.parquet(path)
+        return now.select("idpers").limit(0), now, ""
+    before = spark.read.parquet(runs[-1]).withColumnRenamed("digest", "old")
+    both = before.join(now, "idpers", "full")
+    return both.filter(~F.col("old").eqNullSafe(F.col("digest"))).select("idpers"), now, path
+
+
+def stream_event_study(spark: SparkSession, path: str, corrections: DataFrame, state_path: str) -> DataFrame:
+    """Read what is new in the ``person_waves`` table at ``path`` and return the current profile."""
     panel = panel_store(spark, f"{state_path}/panel")
     contrib = VersionedStore(spark, f"{state_path}/contributions", CONTRIBUTION_SCHEMA, "batch_id", append_only=True)
+    generation = input_generation(spark, path, state_path)
+    changed, digests, note = changed_corrections(spark, corrections, f"{state_path}/_corrections")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        source_id = f"batch-{batch_id}"
-        if source_id in contrib.merged_sources():
-            return
-        batch = batch.persist()
-        merge_source(panel, source_id, batch)
-        touched = batch.filter(F.col("year").between(cb.FIRST_WAVE, cb.LAST_WAVE)).select("idpers").distinct()
+    def rebuild(source_id: str, touched: DataFrame) -> None:
+        number = contrib.next_sequence()
         rows = panel.read().join(touched, "idpers", "left_semi")
         fixes = corrections.join(touched, "idpers", "left_semi")
         cells = person_contributions(rows, fixes)
@@ -102,9 +113,20 @@ def stream_event_study(
             F.lit(0.0).alias("sum_y"),
             F.lit(0).cast("long").alias("cnt_y"),
         )
-        out = cells.unionByName(zeros).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        contrib.commit(source_id, out, [str(batch_id)])
+        out = cells.unionByName(zeros).withColumn("batch_id", F.lit(number).cast("long"))
+        contrib.commit(source_id, out, [str(number)])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        source_id = f"batch-{generation}-{batch_id}"
+        if source_id in contrib.merged_sources():
+            return
+        batch = batch.persist()
+        merge_source(panel, source_id, batch)
+        rebuild(source_id, batch.filter(F.col("year").between(cb.FIRST_WAVE, cb.LAST_WAVE)).select("idpers").distinct())
         batch.unpersist()
 
-    run_stream(stream, f"{state_path}/_stream", handle)
+    run_stream(stream_person_waves(spark, path), f"{state_path}/_stream/{generation}", handle)
+    if note and not changed.isEmpty():
+        rebuild(f"corrections-{note.rsplit('/', 1)[1]}", changed)
+        digests.write.parquet(note)
     return profile_from_contributions(contrib.read())

@@ -78,7 +78,7 @@ class VersionedStore:
 
     def current_versions(self) -> list[tuple[str, str]]:
         """``(part, version)`` folders that make up the current table."""
-        entries = self.log()
+        entries = [r for r in self.log() if r["part"] is not None]
         if self.append_only:
             return sorted({(r["part"], r["version"]) for r in entries})
         newest: dict[str, tuple[int, str]] = {}
@@ -109,13 +109,17 @@ class VersionedStore:
         wanted = set(parts)
         return self._read_folders([(p, v) for p, v in self.current_versions() if p in wanted])
 
+    def next_sequence(self) -> int:
+        """The number that the next commit gets."""
+        return max([r["seq"] for r in self.log()], default=0) + 1
+
     def commit(self, source_id: str, rows: DataFrame, parts: Sequence[str]) -> None:
-        """Write ``rows`` as the new version of ``parts`` and record the commit."""
+        """Write ``rows`` as the new version of ``parts`` and record the commit; without parts, the source alone."""
         version = f"{uuid.uuid4().hex}"
         out = rows.withColumn("part", F.col(self.part_column).cast("string")).withColumn("v", F.lit(version))
         out.drop(self.part_column).write.mode("append").partitionBy("part", "v").parquet(self._data_path)
-        seq = max([r["seq"] for r in self.log()], default=0) + 1
-        entries = [(source_id, seq, str(p), version) for p in parts]
+        seq = self.next_sequence()
+        entries = [(source_id, seq, str(p), version) for p in parts] or [(source_id, seq, None, version)]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
         self.log().extend(dict(zip(LOG_SCHEMA.fieldNames(), e)) for e in entries)
 

@@ -14,9 +14,10 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from panelwave.plans import panel_queries, profile_queries
+from panelwave.plans import panel_queries, profile_queries, stream_queries
+from panelwave.plans.study import reset_studies
 from panelwave.sources.tables import PERSON_WAVES, read_table
-from panelwave.streaming.ingest import ingest_stream, stream_person_waves, upsert_deliveries
+from panelwave.streaming.ingest import ingest_stream, upsert_deliveries
 from panelwave.streaming.profile import stream_event_study
 from tests.conftest import canonical, data_dir
 
@@ -39,9 +40,9 @@ def test_stream_ingest_resumes_without_duplicates(spark):
     os.makedirs(inbox)
     first, second = arrivals(spark, base)
     write_arrival(first, os.path.join(inbox, "a.parquet"))
-    ingest_stream(spark, stream_person_waves(spark, inbox, "*.parquet"), os.path.join(work, "panel")).count()
+    ingest_stream(spark, inbox, os.path.join(work, "panel")).count()
     write_arrival(second, os.path.join(inbox, "b.parquet"))
-    panel = ingest_stream(spark, stream_person_waves(spark, inbox, "*.parquet"), os.path.join(work, "panel"))
+    panel = ingest_stream(spark, inbox, os.path.join(work, "panel"))
     want = panel_queries.current_panel(spark, base)
     cols = want.columns
     assert canonical([tuple(r) for r in panel.select(*cols).collect()]) == canonical([tuple(r) for r in want.collect()])
@@ -56,9 +57,9 @@ def test_stream_profile_resumes_without_double_counting(spark):
     corrections = read_table(spark, base, "corrections")
     # The late half arrives first: revisions must still reach the profile.
     write_arrival(second, os.path.join(inbox, "a.parquet"))
-    stream_event_study(spark, stream_person_waves(spark, inbox, "*.parquet"), corrections, os.path.join(work, "state")).count()
+    stream_event_study(spark, inbox, corrections, os.path.join(work, "state")).count()
     write_arrival(first, os.path.join(inbox, "b.parquet"))
-    got = stream_event_study(spark, stream_person_waves(spark, inbox, "*.parquet"), corrections, os.path.join(work, "state"))
+    got = stream_event_study(spark, inbox, corrections, os.path.join(work, "state"))
     want = profile_queries.happiness_event_study(spark, base)
     cols = want.columns
     assert canonical([tuple(r) for r in got.select(*cols).collect()]) == canonical([tuple(r) for r in want.collect()])
@@ -96,3 +97,32 @@ def test_delivery_merge_picks_up_deliveries_that_arrive_later(spark):
     want = panel_queries.current_panel(spark, base)
     cols = want.columns
     assert canonical([tuple(r) for r in merged.select(*cols).collect()]) == canonical([tuple(r) for r in want.collect()])
+
+
+def test_stream_queries_follow_a_table_as_it_changes(spark):
+    """Several part files, later files, a replaced file and a later correction all reach the answers."""
+    source, base = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-table-")
+    table = os.path.join(base, "person_waves.parquet")
+    os.makedirs(table)
+    first, second = arrivals(spark, source)
+    corrections = read_table(spark, source, "corrections")
+    fixed = os.path.join(base, "corrections.parquet")
+
+    def check() -> None:
+        reset_studies()
+        for streamed, batch in (
+            (stream_queries.streaming_panel_ingest, panel_queries.current_panel),
+            (stream_queries.streaming_event_study_profile, profile_queries.happiness_event_study),
+        ):
+            want = batch(spark, base)
+            got = streamed(spark, base).select(*want.columns)
+            assert canonical([tuple(r) for r in got.collect()]) == canonical([tuple(r) for r in want.collect()])
+
+    pq.write_table(corrections.filter("correction_id % 2 = 0").toArrow(), fixed)
+    write_arrival(second.filter("idpers % 2 = 0"), os.path.join(table, "part-0.parquet"))
+    write_arrival(second.filter("idpers % 2 = 1").limit(50), os.path.join(table, "part-1.parquet"))
+    check()
+    write_arrival(first, os.path.join(table, "part-2.parquet"))
+    write_arrival(second.filter("idpers % 2 = 1"), os.path.join(table, "part-1.parquet"))
+    pq.write_table(corrections.toArrow(), fixed)
+    check()
