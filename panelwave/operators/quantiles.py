@@ -5,18 +5,18 @@ in a single aggregation buffer, which does not survive billions of incomes.
 ``exact_quantiles`` instead selects order statistics by refinement:
 
 1. one aggregate gives each group's count, minimum and maximum;
-2. each pass cuts the current value range of every wanted rank into
-   ``buckets`` equal-width buckets and counts rows per bucket (a partial
-   aggregate, so the shuffle carries at most ``buckets`` rows per target and
-   map task); the bucket holding the rank becomes the new range, tightened to
-   the bucket's own minimum and maximum;
-3. once a range holds at most its share of ``collect_limit`` rows, its distinct values and
-   their counts are fetched and the rank is read off exactly.
+2. each pass cuts the current value range of every wanted rank into buckets
+   and counts rows per bucket (a partial aggregate, so the shuffle carries at
+   most ``buckets`` rows per map task); the bucket holding the rank becomes the
+   new range, tightened to the bucket's own minimum and maximum;
+3. a rank is found once its range holds a single value.
 
 Every pass is a Spark job over the data; only bucket counts reach the driver.
-The ranges shrink by about ``buckets`` per pass, and a range whose rows all
-share one value is resolved immediately, so a value repeated in a third of
-all rows costs nothing extra.  Quantiles use linear interpolation between
+While a range spans orders of magnitude its buckets are equal on a signed
+logarithmic scale, later on a linear one.  The two ends of a range never share
+a bucket, so every pass narrows it and the search ends for any data, and a
+value repeated in a third of all rows costs nothing extra.
+Quantiles use linear interpolation between
 order statistics: the p-quantile of n sorted values sits at 1-based position
 ``1 + p (n - 1)``.
 """
@@ -27,11 +27,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MAX_PASSES = 12
+_OFFSET = 1100.0  # more than the binary order of magnitude of the smallest double
 
 
 @dataclass
@@ -79,11 +79,19 @@ def _tagged(data: DataFrame, targets: list[_Target], by: Sequence[str], bucket_e
     )
 
 
+def _signed_log(c: Column) -> Column:
+    """A scale that grows with the value and with its order of magnitude, on either side of zero."""
+    return F.when(c == 0, 0.0).otherwise(F.signum(c) * (F.log2(F.abs(c)) + _OFFSET))
+
+
 def _bucket(buckets: int):
-    def expr(t: _Target):
+    def expr(t: _Target) -> Column:
         if t.hi <= t.lo:
             return F.lit(0).cast("long")
-        scaled = F.floor((F.col("_v") - F.lit(t.lo)) / F.lit(t.hi - t.lo) * F.lit(float(buckets)))
+        v, lo, hi = F.col("_v"), F.lit(t.lo), F.lit(t.hi)
+        if t.lo <= 0 <= t.hi or max(t.lo / t.hi, t.hi / t.lo) > 2:
+            v, lo, hi = _signed_log(v), _signed_log(lo), _signed_log(hi)
+        scaled = F.floor((v - lo) / (hi - lo) * F.lit(float(buckets)))
         return F.least(F.greatest(scaled, F.lit(0)), F.lit(buckets - 1)).cast("long")
 
     return expr
@@ -130,28 +138,6 @@ def _refine(data: DataFrame, by: Sequence[str], targets: list[_Target], buckets:
                 acc += r["n"]
 
 
-def _finish(data: DataFrame, by: Sequence[str], targets: list[_Target]) -> None:
-    probes = _probes(targets)
-    rows = (
-        _tagged(data, [p for p, _ in probes], by, lambda t: F.lit(0).cast("long"))
-        .groupBy(F.col("t.tid").alias("tid"), "_v")
-        .count()
-        .collect()
-    )
-    per_probe_rows: dict[int, list] = {}
-    for r in rows:
-        per_probe_rows.setdefault(r["tid"], []).append((r["_v"], r["count"]))
-    for probe, members in probes:
-        values = sorted(per_probe_rows.get(probe.tid, []))
-        for t in members:
-            acc = t.below
-            for value, n in values:
-                if acc + n > t.rank:
-                    t.value = value
-                    break
-                acc += n
-
-
 def order_statistics(
     df: DataFrame,
     value: str,
@@ -159,7 +145,6 @@ def order_statistics(
     by: Sequence[str] = (),
     stats: dict[tuple, tuple[int, float, float]] | None = None,
     buckets: int = 4096,
-    collect_limit: int = 20_000,
 ) -> dict[tuple[tuple, int], float]:
     """Exact 0-based order statistics of ``value`` per group.
 
@@ -187,22 +172,8 @@ def order_statistics(
                 if lo == hi:
                     t.value = lo
                 targets.append(t)
-    for _ in range(_MAX_PASSES):
-        open_targets = [t for t in targets if t.value is None]
-        if not open_targets:
-            break
-        # The collect budget is shared: many probes each fetching a large
-        # range would together bring a whole group to the driver.
-        budget = max(collect_limit // len(_probes(open_targets)), 1)
-        small = [t for t in open_targets if t.size <= budget]
-        large = [t for t in open_targets if t.size > budget]
-        if small:
-            _finish(data, by, small)
-        if large:
-            _refine(data, by, large, buckets)
-    leftover = [t for t in targets if t.value is None]
-    if leftover:
-        _finish(data, by, leftover)
+    while open_targets := [t for t in targets if t.value is None]:
+        _refine(data, by, open_targets, buckets)
     return {(t.group, t.rank): t.value for t in targets}
 
 
@@ -219,7 +190,6 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     buckets: int = 4096,
-    collect_limit: int = 20_000,
     counts: dict[tuple, int] | None = None,
     stats: dict[tuple, tuple[int, float, float]] | None = None,
 ) -> dict[tuple, dict[float, float | None]]:
@@ -245,7 +215,7 @@ def exact_quantiles(
         for p in probs:
             lo, hi, _ = quantile_ranks(n, p)
             ranks.setdefault(group, []).extend([lo, hi])
-    values = order_statistics(data, "_v", ranks, by, stats, buckets, collect_limit)
+    values = order_statistics(data, "_v", ranks, by, stats, buckets)
     out: dict[tuple, dict[float, float | None]] = {}
     for group, (n, _, _) in stats.items():
         out[group] = {}

@@ -91,6 +91,19 @@ def test_exact_quantiles_with_a_hot_value(spark):
 
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
     # Tiny buckets and collect limit force several refinement passes.
-    got = exact_quantiles(df, "v", probs, buckets=4, collect_limit=8)[()]
+    got = exact_quantiles(df, "v", probs, buckets=4)[()]
     for p in probs:
         assert got[p] == pytest.approx(linear(p), rel=1e-12, abs=1e-12), p
+
+
+def test_exact_quantiles_of_values_of_every_magnitude(spark):
+    near = [1.0 + k * 2.0**-52 for k in range(60)]
+    values = [s * 10.0**e for e in range(-300, 301, 12) for s in (-1, 1)] + near + [0.0] * 5 + [5e-324, -5e-324]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.6, 0.75, 1.0]
+    got = exact_quantiles(df, "v", probs, buckets=64)[()]
+    ordered = sorted(values)
+    for p in probs:
+        k, w = int(p * (len(values) - 1)), p * (len(values) - 1) % 1
+        a, b = ordered[k], ordered[min(k + 1, len(values) - 1)]
+        assert got[p] == (a if w == 0 else (1 - w) * a + w * b)
