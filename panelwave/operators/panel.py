@@ -15,6 +15,8 @@ local sorts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,44 +52,35 @@ def apply_corrections(
     broken by the highest ``correction_id``.  Adds ``n_corrected``, the number
     of cells a correction wrote in the row.
 
-    The panel is only probed with its three key columns, and the matched cells
-    (few, since corrections are hand-entered) are joined back on the panel's
-    own key, so the wide panel is never reshuffled for the corrections.
+    Each person's corrections travel as one short array, joined on the person:
+    Spark broadcasts them while they are small, and else shuffles the panel the
+    way the person histories need it anyway.
     """
-    probe = panel.select(entity, time, age)
-    fixes = corrections.filter(F.col("variable").isin(list(variables))).select(
-        F.col(entity).alias("_c_entity"),
-        F.col(time).alias("_c_time"),
-        F.col(age).alias("_c_age"),
-        "variable",
-        "new_value",
-        "entered_at",
-        "correction_id",
+    entry = F.struct(
+        "entered_at", "correction_id", "new_value", F.col(time).alias("at_time"), F.col(age).alias("at_age"), "variable"
     )
-    hit = probe.join(
-        fixes,
-        (probe[entity] == fixes["_c_entity"])
-        & (fixes["_c_time"].isNull() | (fixes["_c_time"] == probe[time]))
-        & (fixes["_c_age"].isNull() | (fixes["_c_age"] == probe[age])),
+    fixes = (
+        corrections.filter(F.col("variable").isin(list(variables)))
+        .groupBy(entity)
+        .agg(F.collect_list(entry).alias("_fixes"))
     )
-    cells = hit.groupBy(entity, time, "variable").agg(
-        F.max(F.struct("entered_at", "correction_id", "new_value")).alias("_w")
-    )
-    per_row = cells.groupBy(entity, time).agg(
-        *[
-            F.max(F.when(F.col("variable") == v, F.col("_w.new_value"))).alias(f"_new_{v}")
-            for v in variables
-        ],
-        F.count(F.lit(1)).cast("int").alias("n_corrected"),
-    )
-    joined = panel.join(per_row, [entity, time], "left")
+
+    def applies(x: Column) -> Column:
+        return (x["at_time"].isNull() | (x["at_time"] == F.col(time))) & (x["at_age"].isNull() | (x["at_age"] == F.col(age)))
+
+    def winner(variable: str) -> Column:
+        return F.when(F.size("_fixes") > 0, F.array_max(F.filter("_fixes", lambda x: x["variable"] == variable)))
+
+    joined = panel.join(fixes, entity, "left").withColumn("_fixes", F.filter("_fixes", applies))
+    joined = joined.withColumns({f"_new_{v}": winner(v) for v in variables})
     out = [
-        F.coalesce(F.col(f"_new_{c}"), F.col(c)).cast(panel.schema[c].dataType).alias(c)
+        F.coalesce(F.col(f"_new_{c}.new_value"), F.col(c)).cast(panel.schema[c].dataType).alias(c)
         if c in variables
         else F.col(c)
         for c in panel.columns
     ]
-    return joined.select(*out, F.coalesce(F.col("n_corrected"), F.lit(0)).alias("n_corrected"))
+    written = [F.col(f"_new_{v}").isNotNull().cast("int") for v in variables]
+    return joined.select(*out, reduce(add, written).alias("n_corrected"))
 
 
 def person_window(entity: str = "idpers") -> Window:

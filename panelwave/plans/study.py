@@ -155,12 +155,26 @@ class PanelStudy:
             return self._cache[key]
 
     def current_panel(self) -> DataFrame:
-        return self._memo("current", lambda: materialize(current_panel(self.table("person_waves")), "current_panel"))
+        """The current panel, stored by year; rows of other years are put into :meth:`quarantine`."""
+
+        def build():
+            self.quarantine()
+            return materialize(current_panel(self.table("person_waves")), "current_panel", ("year",))
+
+        return self._memo("current", build)
+
+    def quarantine(self) -> DataFrame:
+        """Delivered rows that belong to no wave of the study, stored for inspection."""
+        return self._memo(
+            "quarantine", lambda: materialize(quarantined_rows(self.table("person_waves")), "quarantined_rows")
+        )
 
     def corrected_panel(self) -> DataFrame:
         return self._memo(
             "corrected",
-            lambda: materialize(corrected_panel(self.current_panel(), self.table("corrections")), "corrected_panel"),
+            lambda: materialize(
+                corrected_panel(self.current_panel(), self.table("corrections")), "corrected_panel", ("year",)
+            ),
         )
 
     def income_median(self) -> tuple[float | None, int]:

@@ -7,7 +7,7 @@ import re
 from panelwave.operators.panel import build_histories
 from panelwave.plans import codebook as cb
 from panelwave.plans import profile_queries as pq
-from panelwave.plans.study import current_panel, study_for
+from panelwave.plans.study import corrected_panel, current_panel, quarantined_rows, study_for
 from tests.conftest import data_dir
 
 
@@ -41,3 +41,24 @@ def test_current_panel_combines_copies_before_the_shuffle(spark):
     assert len(re.findall(r"Exchange hashpartitioning", text)) == 1
     below = text.split("Exchange hashpartitioning", 1)[1]
     assert "partial_max" in below
+
+
+def test_corrections_leave_the_wide_panel_in_place(spark):
+    study = study_for(spark, data_dir("sf0.001"))
+    text = plan_text(corrected_panel(study.current_panel(), study.table("corrections")))
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+    assert len(exchanges) == 1 and "year" not in exchanges[0], text  # the corrections of each person
+    assert "BroadcastHashJoin" in text
+
+
+def test_a_wave_is_read_from_its_own_files(spark):
+    panel = study_for(spark, data_dir("sf0.001")).current_panel()
+    assert re.search(r"PartitionFilters: \[[^]]*year[^]]*2005", plan_text(panel.filter("year = 2005")))
+
+
+def test_panel_and_quarantine_account_for_every_key(spark):
+    rows = study_for(spark, data_dir("sf0.001")).table("person_waves").limit(40)
+    moved = rows.unionByName(rows.selectExpr(*[f"{v} as year" if c == "year" else c for c in rows.columns for v in ["1900"]]))
+    moved = moved.unionByName(rows.selectExpr(*["cast(null as int) as year" if c == "year" else c for c in rows.columns]))
+    assert quarantined_rows(moved).count() == 80
+    assert current_panel(moved).count() == rows.select("idpers", "year").distinct().count()
