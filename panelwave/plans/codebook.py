@@ -10,16 +10,6 @@ from __future__ import annotations
 # Sex codes and their labels, in level order.
 SEX_LABELS = {1: "man", 2: "woman", 3: "other"}
 
-# Canton codes 1-26 and their names, in code order.
-CANTON_NAMES = {
-    1: "Argovia", 2: "Appenzell Inner-Rhodes", 3: "Appenzell Outer-Rhodes", 4: "Berne",
-    5: "Basle-Town", 6: "Basle-Country", 7: "Fribourg", 8: "Geneva", 9: "Glarus",
-    10: "Grisons", 11: "Jura", 12: "Lucerne", 13: "Neuchatel", 14: "Nidwalden",
-    15: "Obwalden", 16: "St. Gall", 17: "Schaffhausen", 18: "Solothurn", 19: "Schwyz",
-    20: "Thurgovia", 21: "Ticino", 22: "Uri", 23: "Vaud", 24: "Valais", 25: "Zug",
-    26: "Zurich",
-}
-
 # Language regions and the canton codes each one groups, in level order.
 LANGUAGE_REGIONS = {
     "German-Speaking Cantons": [1, 2, 3, 4, 5, 6, 9, 12, 14, 15, 16, 17, 18, 19, 20, 22, 25, 26],

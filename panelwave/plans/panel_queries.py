@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelwave.operators.columns import all_of, drop_columns, select_columns
 from panelwave.operators.panel import (
     count_per_entity,
     fill_forward,
@@ -23,6 +24,7 @@ from panelwave.operators.sketches import approx_distinct, approx_median
 from panelwave.plans import codebook as cb
 from panelwave.plans.study import study_for
 
+
 def current_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per person and wave of 1999-2022, the latest delivered answer winning."""
     return study_for(spark, base_dir).current_panel()
@@ -114,6 +116,20 @@ def panel_histories(spark: SparkSession, base_dir: str) -> DataFrame:
     return study.histories(income=False).select(*panel_cols, *HISTORY_EXTRA)
 
 
+ANALYSIS_COLUMNS = (
+    "idpers", "idhous", "year", "age", "sex_fct", "edyear", "income_level", "polideology", "langregion",
+    "commune_type", "marriage", "separation", "parenthood", "first_child", "years_since_first_child", "ownkid_new",
+    "partner_support", "relatives_support", "sleep_problems", "housework_satisfaction", "hpyprtnr_depvar",
+    "lifesat_depvar",
+)
+
+
+def analysis_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The decoded person-years that every analysis starts from."""
+    rows = drop_columns(study_for(spark, base_dir).histories(), "edyear").withColumnRenamed("edyear_clean", "edyear")
+    return select_columns(rows, all_of(ANALYSIS_COLUMNS))
+
+
 def decode_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled sex, marriage, separation and language region of every history row."""
     return _histories(spark, base_dir).select(

@@ -59,14 +59,6 @@ def panel_name(template: str) -> str:
     return template.replace(YEAR_MARK, "_")
 
 
-def template_of(name: str, templates: set[str]) -> str | None:
-    """The template whose panel name is ``name``, if any."""
-    for t in templates:
-        if panel_name(t) == name:
-            return t
-    return None
-
-
 def project_wave(wave: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """Wave table with its wave-specific columns renamed to panel names.
 
