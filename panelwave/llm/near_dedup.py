@@ -207,6 +207,7 @@ def near_duplicates(
     links = materialize(_similar(pairs.distinct(), prints, similarity), "similar-pairs")
     popular = members.groupBy("node").agg(F.sum("size").alias("meets"))
     left = materialize(members.filter(F.col("size") > SMALL_BUCKET).join(popular, "node").select("band", "node", "meets"), "left")
+    roots = connected(links)
     while not left.isEmpty():
         centres = left.groupBy("band").agg(F.max(F.struct("meets", "node")).alias("c")).select("band", F.col("c.node").alias("centre"))
         facing = left.join(centres, "band").filter("node != centre")
@@ -216,10 +217,13 @@ def near_duplicates(
         if new.isEmpty():
             break
         links = links.union(new)
-        linked = new.select(F.col("a").alias("centre"), F.col("b").alias("node"))
-        left = materialize(facing.join(linked, ["centre", "node"], "left_anti").select("band", "node", "meets"), "left")
+        roots = connected(links)
+        # who is in the centre's class by now, through this bucket or another, needs no further link
+        own = roots.select(F.col("row").alias("node"), F.col("root").alias("own"))
+        other = roots.select(F.col("row").alias("centre"), F.col("root").alias("other"))
+        apart = facing.join(own, "node", "left").join(other, "centre", "left").filter(~F.col("own").eqNullSafe(F.col("other")) | F.col("own").isNull())
+        left = materialize(apart.select("band", "node", "meets"), "left")
 
-    roots = connected(links)
     places = same.join(roots, same["node"] == roots["row"], "left").select("same", F.coalesce("root", "node").alias("root"))
     owned = materialize(
         prints.select("row", "doc_id", "same", "n_words")
