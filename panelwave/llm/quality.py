@@ -51,7 +51,9 @@ class QualityModel:
         def normal(*shape: int) -> np.ndarray:
             return (draw.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
 
-        zeros = lambda n: np.zeros(n, np.float32)
+        def zeros(n: int) -> np.ndarray:
+            return np.zeros(n, np.float32)
+
         return cls(normal(bits, FILTERS), normal(bits, FILTERS), zeros(FILTERS), normal(FILTERS, HIDDEN), zeros(HIDDEN), normal(2 * HIDDEN, 1)[:, 0], zeros(1))
 
     def parameters(self) -> list[np.ndarray]:
