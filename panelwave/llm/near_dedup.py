@@ -9,8 +9,9 @@ darts as it has shingles, not one hash per shingle and coordinate.
 
 Documents that agree in all coordinates of a band meet in a bucket.  In small
 buckets every pair is compared, in large ones every member with the member
-that meets most others, again and again among those that are left; the exact
-similarity of the shingle sets decides.  Linked documents form a class.
+that meets most others, and then those that are still in different classes;
+the exact similarity of the shingle sets decides.  Linked documents form a
+class.
 """
 
 from __future__ import annotations
@@ -174,6 +175,41 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _join_large_buckets(
+    large: DataFrame, prints: DataFrame, similarity: float, links: DataFrame, roots: DataFrame
+) -> DataFrame:
+    """The roots after joining further classes within large buckets; ``large`` has ``band``, ``node`` and ``size``.
+
+    The most frequent class of a bucket is its main class.  Members outside it
+    are compared with all members of other classes, a few of them first and
+    then ever more: what joins the main class on the way needs no comparison.
+    Two alike members end in one class, as the one outside the main class
+    meets the other when its turn comes.
+    """
+
+    def with_class(rows: DataFrame, node: str, name: str) -> DataFrame:
+        known = roots.select(F.col("row").alias(node), F.col("root").alias(name))
+        return rows.join(known, node, "left").withColumn(name, F.coalesce(name, node))
+
+    counts = with_class(large, "node", "own").groupBy("band", "own").agg(F.count("*").alias("n"))
+    main = counts.groupBy("band").agg(F.max(F.struct("n", "own"))["own"].alias("main"), F.count("*").alias("classes"))
+    turn = F.pmod(F.xxhash64("node", F.lit("turn")), F.lit(1 << 30)) / F.lit(float(1 << 30)) * F.col("size")
+    left = materialize(large.join(main.filter("classes > 1"), "band").select("band", "node", "size", "main", turn.alias("turn")), "left")
+    begin, end = 0, SMALL_BUCKET
+    largest = left.agg(F.max("size")).first()[0] or 0
+    while begin < largest:
+        placed = with_class(with_class(left, "node", "own"), "main", "main_class")
+        outside = placed.filter((F.col("own") != F.col("main_class")) & (F.col("turn") >= begin) & (F.col("turn") < end))
+        apart = outside.select("band", F.col("node").alias("x"), F.col("own").alias("other")).join(placed, "band").filter("own != other")
+        pairs = apart.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+        new = materialize(_similar(pairs, prints, similarity), "similar-pairs")
+        if not new.isEmpty():
+            links = links.union(new)
+            roots = connected(links)
+        begin, end = end, end * 8
+    return roots
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -205,24 +241,13 @@ def near_duplicates(
         "a", F.explode(F.slice("in", F.col("k") + 2, SMALL_BUCKET)).alias("b")
     )
     links = materialize(_similar(pairs.distinct(), prints, similarity), "similar-pairs")
-    popular = members.groupBy("node").agg(F.sum("size").alias("meets"))
-    left = materialize(members.filter(F.col("size") > SMALL_BUCKET).join(popular, "node").select("band", "node", "meets"), "left")
+    large = members.filter(F.col("size") > SMALL_BUCKET)
+    popular = large.groupBy("node").agg(F.sum("size").alias("meets"))
+    centres = large.join(popular, "node").groupBy("band").agg(F.max(F.struct("meets", "node"))["node"].alias("centre"))
+    facing = large.join(centres, "band").filter("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    links = links.union(materialize(_similar(facing.distinct(), prints, similarity), "similar-pairs"))
     roots = connected(links)
-    while not left.isEmpty():
-        centres = left.groupBy("band").agg(F.max(F.struct("meets", "node")).alias("c")).select("band", F.col("c.node").alias("centre"))
-        facing = left.join(centres, "band").filter("node != centre")
-        new = materialize(
-            _similar(facing.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), prints, similarity), "similar-pairs"
-        )
-        if new.isEmpty():
-            break
-        links = links.union(new)
-        roots = connected(links)
-        # who is in the centre's class by now, through this bucket or another, needs no further link
-        own = roots.select(F.col("row").alias("node"), F.col("root").alias("own"))
-        other = roots.select(F.col("row").alias("centre"), F.col("root").alias("other"))
-        apart = facing.join(own, "node", "left").join(other, "centre", "left").filter(~F.col("own").eqNullSafe(F.col("other")) | F.col("own").isNull())
-        left = materialize(apart.select("band", "node", "meets"), "left")
+    roots = _join_large_buckets(large, prints, similarity, links, roots)
 
     places = same.join(roots, same["node"] == roots["row"], "left").select("same", F.coalesce("root", "node").alias("root"))
     owned = materialize(

@@ -33,6 +33,10 @@ def test_classes_equal_those_of_all_pairs(spark):
         texts += [base] + [edited(base, 10 * k + e, e) for e in range(1, 7)] + [base.upper() + "!"]
     hot = words(77, 300)
     texts += [hot] + [edited(hot, 500 + k, 5) for k in range(80)]  # like the first, but often not like each other
+    crowd = words(88, 400).split()
+    for k in range(40):  # pairs that share three quarters with all others, but are like each other only
+        own = crowd[:300] + words(900 + k, 60).split()
+        texts += [" ".join(own), " ".join([*own[:-2], "last", "words"])]
     sets = [sets_of(t) for t in texts]
     root = list(range(len(texts)))
 
