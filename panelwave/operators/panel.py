@@ -83,6 +83,44 @@ def apply_corrections(
     return joined.select(*out, reduce(add, written).alias("n_corrected"))
 
 
+def audit_corrections(
+    panel: DataFrame,
+    corrections: DataFrame,
+    variables: Sequence[str],
+    entity: str = "idpers",
+    time: str = "year",
+    age: str = "age",
+) -> DataFrame:
+    """What became of each correction under the rules of :func:`apply_corrections`.
+
+    Per correction: the panel rows it applies to, those of them where it sets
+    the value, those where that changes it (a null differs), and a status.
+    """
+    fix = corrections.select(
+        "correction_id", "entered_at", "variable", "new_value", entity, F.col(time).alias("_time"), F.col(age).alias("_age")
+    ).filter(F.col("variable").isin(list(variables)))
+    old = F.coalesce(*[F.when(F.col("variable") == v, F.col(v)) for v in variables])
+    hits = (
+        fix.join(panel.select(*dict.fromkeys([entity, time, age, *variables])), entity)
+        .filter((F.col("_time").isNull() | (F.col("_time") == F.col(time))) & (F.col("_age").isNull() | (F.col("_age") == F.col(age))))
+        .select(entity, time, "variable", "entered_at", "correction_id", (~old.eqNullSafe(F.col("new_value"))).alias("changes"))
+    )
+    won = hits.groupBy(entity, time, "variable").agg(F.max(F.struct("entered_at", "correction_id", "changes")).alias("w"))
+    counts = (
+        hits.select("correction_id", F.lit(1).alias("hit"), F.lit(0).alias("won"), F.lit(0).alias("changed"))
+        .union(won.select("w.correction_id", F.lit(0), F.lit(1), F.col("w.changes").cast("int")))
+        .groupBy("correction_id")
+        .agg(*[F.sum(c).alias(n) for c, n in (("hit", "rows_matched"), ("won", "rows_won"), ("changed", "rows_changed"))])
+    )
+    status = F.when(F.col("rows_matched") == 0, "unmatched").when(F.col("rows_won") == 0, "overruled").otherwise("applied")
+    return (
+        corrections.select("correction_id", entity, "variable")
+        .join(counts, "correction_id", "left")
+        .fillna(0, ["rows_matched", "rows_won", "rows_changed"])
+        .withColumn("status", status)
+    )
+
+
 def person_window(entity: str = "idpers") -> Window:
     return Window.partitionBy(entity)
 

@@ -9,32 +9,50 @@ session compute them once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwave.operators.columns import all_of, drop_columns, select_columns
+from panelwave.operators.features import ordered_levels
 from panelwave.operators.panel import (
+    audit_corrections,
     count_per_entity,
     fill_forward,
     fill_up_down,
     observation_index as obs_index_col,
 )
 from panelwave.functions.recode import median_split
+from panelwave.operators.quantiles import exact_median
 from panelwave.operators.sketches import approx_distinct, approx_median
 from panelwave.plans import codebook as cb
 from panelwave.plans.study import study_for
 
+OLD_SLEEP_ITEM_WAVES = range(cb.SLEEP_OLD_ITEM_YEARS[0], cb.SLEEP_OLD_ITEM_YEARS[1] + 1)
+
 
 def current_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per person and wave of 1999-2022, the latest delivered answer winning."""
     return study_for(spark, base_dir).current_panel()
 
 
+def scan_waves(spark: SparkSession, base_dir: str, years: Iterable[int] = OLD_SLEEP_ITEM_WAVES) -> DataFrame:
+    """The current panel of some waves; the stored panel has a folder per year, so no other wave is read."""
+    return study_for(spark, base_dir).current_panel().filter(F.col("year").isin(list(years)))
+
+
 def apply_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current panel with hand-entered corrections applied, plus ``n_corrected``."""
     return study_for(spark, base_dir).corrected_panel()
 
 
+def correction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each hand-entered correction took effect, was overruled by a later one, or matches no answer."""
+    study = study_for(spark, base_dir)
+    return audit_corrections(study.current_panel(), study.table("corrections"), cb.CORRECTABLE)
+
+
 def keep_min_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of persons with at least three corrected-panel rows, plus their count ``n_rows``."""
     corrected = study_for(spark, base_dir).corrected_panel()
@@ -130,6 +148,35 @@ def analysis_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return select_columns(rows, all_of(ANALYSIS_COLUMNS))
 
 
+IMPUTED_NUMBERS = ("age", "edyear")
+IMPUTED_FACTORS = {
+    "sleep_problems": cb.SLEEP_LEVELS,
+    "housework_satisfaction": cb.BAND_LEVELS,
+    "relatives_support": cb.BAND_LEVELS,
+    "marriage": cb.MARRIAGE_LEVELS,
+    "separation": cb.SEPARATION_LEVELS,
+    "sex_fct": cb.SEX_LEVELS,
+    "income_level": cb.INCOME_LEVELS,
+}
+
+
+def impute_predictors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The analysis table with unknown predictors filled by the median or the most frequent level, and their number."""
+    rows = analysis_table(spark, base_dir)
+    fills = {c: exact_median(rows, c)[0] for c in IMPUTED_NUMBERS}
+    levels = F.explode(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("level")) for f in IMPUTED_FACTORS]))
+    counts = rows.select(levels.alias("l")).filter("l.level is not null").groupBy("l.factor", "l.level").count().collect()
+    for factor, preferred in IMPUTED_FACTORS.items():
+        n = {r["level"]: r["count"] for r in counts if r["factor"] == factor}
+        # the first of equally frequent levels
+        fills[factor] = max(ordered_levels(list(n), preferred), key=n.get, default=None)
+    known = {c: v for c, v in fills.items() if v is not None}
+    filled = sum((F.col(c).isNull().cast("int") for c in known), F.lit(0))
+    numbers = {c: F.col(c).cast("double") for c in IMPUTED_NUMBERS}
+    values = numbers | {c: F.coalesce(numbers.get(c, F.col(c)), F.lit(v)) for c, v in known.items()}
+    return rows.select(*[values[c].alias(c) if c in values else F.col(c) for c in rows.columns], filled.alias("n_imputed"))
+
+
 def decode_demographics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled sex, marriage, separation and language region of every history row."""
     return _histories(spark, base_dir).select(
@@ -209,34 +256,6 @@ def parent_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "approx_income_median",
-    "approx_income_split",
-    "approx_persons_by_canton_year",
-    "apply_corrections",
-    "clean_sentinels",
-    "current_panel",
-    "decode_demographics",
-    "fill_canton_updown",
-    "fill_child_count",
-    "first_child_flag",
-    "global_income_median",
-    "income_median_split",
-    "infer_levels",
-    "keep_min_observations",
-    "observation_index",
-    "panel_histories",
-    "parent_flag",
-    "parenthood_state",
-    "person_row_counts",
-    "polideology_classify",
-    "running_child_sum",
-    "sleep_problems_harmonize",
-    "support_bands",
-    "years_since_first_child",
-]
-
-
 def approx_income_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pooled income median from a mergeable quantile sketch (rank error at most 0.001 n)."""
     return approx_median(study_for(spark, base_dir).corrected_panel(), "iptotni", 0.001)

@@ -443,6 +443,63 @@ INCREMENTAL_PANEL_UPSERT_SQL = _with(CURRENT_PANEL_CTE, "SELECT *, delivery_id A
 STREAMING_PANEL_INGEST_SQL = CURRENT_PANEL_SQL
 STREAMING_EVENT_STUDY_PROFILE_SQL = HAPPINESS_EVENT_STUDY_SQL
 
+SCAN_WAVES_SQL = _with(CURRENT_PANEL_CTE, "SELECT * FROM current_panel WHERE year BETWEEN 1999 AND 2004")
+CORRECTION_AUDIT_SQL = _with(
+    CORRECTED_PANEL_CTE,
+    f"""SELECT c.correction_id, c.idpers, c.variable,
+      count(h.idpers) AS rows_matched,
+      count(CASE WHEN h._rn = 1 THEN 1 END) AS rows_won,
+      count(CASE WHEN h._rn = 1 AND h.old IS DISTINCT FROM c.new_value THEN 1 END) AS rows_changed,
+      CASE WHEN count(h.idpers) = 0 THEN 'unmatched'
+           WHEN count(CASE WHEN h._rn = 1 THEN 1 END) = 0 THEN 'overruled' ELSE 'applied' END AS status
+    FROM corrections c LEFT JOIN (
+      SELECT p.idpers, p.year, x.correction_id,
+        CASE x.variable {' '.join(f"WHEN '{v}' THEN p.{v}" for v in _CORRECTABLE)} END AS old,
+        row_number() OVER (PARTITION BY p.idpers, p.year, x.variable ORDER BY x.entered_at DESC, x.correction_id DESC) AS _rn
+      FROM current_panel p JOIN corrections x
+        ON p.idpers = x.idpers AND (x.year IS NULL OR x.year = p.year) AND (x.age IS NULL OR x.age = p.age)
+      WHERE x.variable IN ({', '.join(repr(v) for v in _CORRECTABLE)})) h ON h.correction_id = c.correction_id
+    GROUP BY c.correction_id, c.idpers, c.variable""",
+)
+PANEL_RETENTION_SQL = _with(
+    CURRENT_PANEL_CTE
+    + """,
+_p AS (SELECT idpers, min(year) AS entry_year, max(year) AS last FROM current_panel GROUP BY idpers),
+_e AS (SELECT _p.*, CASE WHEN c.p_f54 >= 0 THEN c.p_f54 END AS happy
+       FROM _p JOIN current_panel c ON c.idpers = _p.idpers AND c.year = _p.entry_year),
+_grid AS (SELECT e.entry_year, y.year FROM (SELECT DISTINCT entry_year FROM _p) e,
+          (SELECT CAST(unnest(generate_series(1999, 2022)) AS INTEGER) AS year) y
+          WHERE y.year BETWEEN e.entry_year AND (SELECT max(year) FROM current_panel))""",
+    """SELECT g.entry_year, g.year, count(*) AS entered,
+      (SELECT count(*) FROM current_panel c JOIN _p ON c.idpers = _p.idpers
+       WHERE c.year = g.year AND _p.entry_year = g.entry_year) AS interviewed,
+      count(CASE WHEN e.last >= g.year THEN 1 END) AS retained,
+      count(CASE WHEN e.last >= g.year THEN 1 END) / count(*) AS retention,
+      avg(CASE WHEN e.last >= g.year THEN e.happy END) AS entry_happiness
+    FROM _grid g JOIN _e e ON e.entry_year = g.entry_year GROUP BY g.entry_year, g.year""",
+)
+HAPPINESS_EVENT_STUDY_BALANCED_SQL = _profile(
+    "years_since_first_child, sex_fct", "hpyprtnr_depvar", "mean_hpyprtnr", "n_non_missing_hpyprtnr",
+    """sex_fct IN ('man', 'woman') AND idpers IN (
+      SELECT idpers FROM histories WHERE sex_fct IN ('man', 'woman') AND years_since_first_child BETWEEN -2 AND 5
+      GROUP BY idpers HAVING count(DISTINCT years_since_first_child) = 8)""",
+)
+PARENTS_VS_CHILDLESS_SQL = _with(
+    HISTORIES_CTE
+    + """,
+_childless AS (
+  SELECT sex_fct, age, year, avg(hpyprtnr_depvar) AS m FROM histories
+  WHERE age >= 0 AND hpyprtnr_depvar IS NOT NULL
+    AND idpers NOT IN (SELECT idpers FROM histories WHERE parenthood = 'has_children')
+  GROUP BY ALL)""",
+    """SELECT h.years_since_first_child, h.sex_fct, count(*) AS n, count(c.m) AS n_matched,
+      avg(CASE WHEN c.m IS NOT NULL THEN hpyprtnr_depvar END) AS mean_parents, avg(c.m) AS mean_childless,
+      avg(CASE WHEN c.m IS NOT NULL THEN hpyprtnr_depvar END) - avg(c.m) AS difference
+    FROM histories h LEFT JOIN _childless c USING (sex_fct, age, year)
+    WHERE years_since_first_child IS NOT NULL AND hpyprtnr_depvar IS NOT NULL AND h.sex_fct IN ('man', 'woman')
+    GROUP BY ALL""",
+)
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query SQL states exactly."""
@@ -497,4 +554,9 @@ def oracle_queries() -> dict[str, str]:
         "incremental_panel_upsert": INCREMENTAL_PANEL_UPSERT_SQL,
         "streaming_panel_ingest": STREAMING_PANEL_INGEST_SQL,
         "streaming_event_study_profile": STREAMING_EVENT_STUDY_PROFILE_SQL,
+        "scan_waves": SCAN_WAVES_SQL,
+        "correction_audit": CORRECTION_AUDIT_SQL,
+        "panel_retention": PANEL_RETENTION_SQL,
+        "happiness_event_study_balanced": HAPPINESS_EVENT_STUDY_BALANCED_SQL,
+        "parents_vs_childless": PARENTS_VS_CHILDLESS_SQL,
     }
