@@ -175,14 +175,40 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _may_be_alike(nodes: DataFrame, similarity: float) -> DataFrame:
+    """The ``node`` of those that can be alike to a node of another class; ``nodes`` has ``node``, ``own`` and ``shingles``.
+
+    Shingles that no other class has add to the union of two sets, but never to
+    what they share.  A node with too many of them is like no node outside its
+    class.  Counted are those in at most two nodes: these can be named by an
+    aggregate that combines frequent shingles before they are shuffled.
+    """
+
+    def single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column(2)]
+            sizes = [len(x) for x in sets]
+            repeated = [pa.array(np.repeat(batch.column(k).to_numpy(), sizes)) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*repeated, pa.array(np.concatenate(sets))], names=["node", "own", "shingle"])
+
+    singles = map_arrow(nodes.select("node", "own", "shingles"), single_shingles, "node long, own long, shingle int")
+    holders = singles.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("node").alias("x"), F.max("node").alias("y"), F.min("own").alias("a"), F.max("own").alias("b")
+    )
+    in_one_class = holders.filter("n <= 2 and a = b").select(F.explode(F.array_distinct(F.array("x", "y"))).alias("node"))
+    alone = in_one_class.groupBy("node").agg(F.count("*").alias("alone"))
+    size = F.length("shingles") / 4
+    return nodes.join(alone, "node", "left").filter(size - F.coalesce("alone", F.lit(0)) >= similarity * size).select("node")
+
+
 def _join_large_buckets(
     large: DataFrame, prints: DataFrame, similarity: float, links: DataFrame, roots: DataFrame
 ) -> DataFrame:
     """The roots after joining further classes within large buckets; ``large`` has ``band``, ``node`` and ``size``.
 
     The most frequent class of a bucket is its main class.  Members outside it
-    are compared with all members of other classes, a few of them first and
-    then ever more: what joins the main class on the way needs no comparison.
+    that may be alike to others are compared with all members of other
+    classes, a few of them first and then ever more: what joins the main class on the way needs no comparison.
     Two alike members end in one class, as the one outside the main class
     meets the other when its turn comes.
     """
@@ -194,7 +220,10 @@ def _join_large_buckets(
     counts = with_class(large, "node", "own").groupBy("band", "own").agg(F.count("*").alias("n"))
     main = counts.groupBy("band").agg(F.max(F.struct("n", "own"))["own"].alias("main"), F.count("*").alias("classes"))
     turn = F.pmod(F.xxhash64("node", F.lit("turn")), F.lit(1 << 30)) / F.lit(float(1 << 30)) * F.col("size")
-    left = materialize(large.join(main.filter("classes > 1"), "band").select("band", "node", "size", "main", turn.alias("turn")), "left")
+    mixed_buckets = large.join(main.filter("classes > 1"), "band").select("band", "node", "size", "main", turn.alias("turn"))
+    sets = prints.select(F.col("row").alias("node"), "shingles").join(mixed_buckets.select("node").distinct(), "node")
+    possible = _may_be_alike(materialize(with_class(sets, "node", "own"), "bucket-sets"), similarity)
+    left = materialize(mixed_buckets.join(possible, "node", "left_semi"), "left")
     begin, end = 0, SMALL_BUCKET
     largest = left.agg(F.max("size")).first()[0] or 0
     while begin < largest:
