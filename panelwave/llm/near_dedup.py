@@ -176,7 +176,9 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def _may_be_alike(nodes: DataFrame, similarity: float) -> DataFrame:
-    """The ``node`` of those that can be alike to a node of another class; ``nodes`` has ``node``, ``own`` and ``shingles``.
+    """Those of ``nodes`` (``node``, ``own``, ``shingles``) that can be alike to a node of another class.
+
+    Returns ``node``, its number of shingles ``n`` and how many of them no other class has, ``alone``.
 
     Shingles that no other class has add to the union of two sets, but never to
     what they share.  A node with too many of them is like no node outside its
@@ -197,8 +199,10 @@ def _may_be_alike(nodes: DataFrame, similarity: float) -> DataFrame:
     )
     in_one_class = holders.filter("n <= 2 and a = b").select(F.explode(F.array_distinct(F.array("x", "y"))).alias("node"))
     alone = in_one_class.groupBy("node").agg(F.count("*").alias("alone"))
-    size = F.length("shingles") / 4
-    return nodes.join(alone, "node", "left").filter(size - F.coalesce("alone", F.lit(0)) >= similarity * size).select("node")
+    sized = nodes.join(alone, "node", "left").select(
+        "node", (F.length("shingles") / 4).alias("n"), F.coalesce("alone", F.lit(0)).alias("alone")
+    )
+    return sized.filter(F.col("n") - F.col("alone") >= similarity * F.col("n"))
 
 
 def _join_large_buckets(
@@ -210,7 +214,9 @@ def _join_large_buckets(
     that may be alike to others are compared with all members of other
     classes, a few of them first and then ever more: what joins the main class on the way needs no comparison.
     Two alike members end in one class, as the one outside the main class
-    meets the other when its turn comes.
+    meets the other when its turn comes.  A pair is compared in the first of
+    its common buckets only, and not at all if the shingles that either has
+    alone leave too few to share.
     """
 
     def with_class(rows: DataFrame, node: str, name: str) -> DataFrame:
@@ -223,14 +229,24 @@ def _join_large_buckets(
     mixed_buckets = large.join(main.filter("classes > 1"), "band").select("band", "node", "size", "main", turn.alias("turn"))
     sets = prints.select(F.col("row").alias("node"), "shingles").join(mixed_buckets.select("node").distinct(), "node")
     possible = _may_be_alike(materialize(with_class(sets, "node", "own"), "bucket-sets"), similarity)
-    left = materialize(mixed_buckets.join(possible, "node", "left_semi"), "left")
+    buckets = mixed_buckets.groupBy("node").agg(F.collect_list("band").alias("buckets"))  # at most one per band
+    left = materialize(mixed_buckets.join(possible, "node").join(buckets, "node"), "left")
     begin, end = 0, SMALL_BUCKET
     largest = left.agg(F.max("size")).first()[0] or 0
     while begin < largest:
         placed = with_class(with_class(left, "node", "own"), "main", "main_class")
         outside = placed.filter((F.col("own") != F.col("main_class")) & (F.col("turn") >= begin) & (F.col("turn") < end))
-        apart = outside.select("band", F.col("node").alias("x"), F.col("own").alias("other")).join(placed, "band").filter("own != other")
-        pairs = apart.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+        x, y = outside.alias("x"), placed.alias("y")
+        # what x has and y lacks; y lacks as much more of x as x is larger
+        lacking = F.greatest(F.col("x.alone"), F.col("y.alone") + F.col("x.n") - F.col("y.n"))
+        apart = x.join(
+            y,
+            (F.col("x.band") == F.col("y.band"))
+            & (F.col("x.own") != F.col("y.own"))
+            & (F.col("x.n") - lacking >= similarity * (F.col("y.n") + lacking))
+            & (F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.band")),
+        )
+        pairs = apart.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         new = materialize(_similar(pairs, prints, similarity), "similar-pairs")
         if not new.isEmpty():
             links = links.union(new)
