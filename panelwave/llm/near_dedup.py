@@ -206,9 +206,9 @@ def _may_be_alike(nodes: DataFrame, similarity: float) -> DataFrame:
 
 
 def _join_large_buckets(
-    large: DataFrame, prints: DataFrame, similarity: float, links: DataFrame, roots: DataFrame
+    held: DataFrame, prints: DataFrame, similarity: float, links: DataFrame, roots: DataFrame
 ) -> DataFrame:
-    """The roots after joining further classes within large buckets; ``large`` has ``band``, ``node`` and ``size``.
+    """The roots after joining further classes within large buckets; ``held`` has each ``node`` with its ``buckets``.
 
     The most frequent class of a bucket is its main class.  Members outside it
     that may be alike to others are compared with all members of other
@@ -223,18 +223,26 @@ def _join_large_buckets(
         known = roots.select(F.col("row").alias(node), F.col("root").alias(name))
         return rows.join(known, node, "left").withColumn(name, F.coalesce(name, node))
 
-    counts = with_class(large, "node", "own").groupBy("band", "own").agg(F.count("*").alias("n"))
+    counts = with_class(held, "node", "own").select("own", F.inline("buckets")).groupBy("band", "own").agg(F.count("*").alias("n"))
     main = counts.groupBy("band").agg(F.max(F.struct("n", "own"))["own"].alias("main"), F.count("*").alias("classes"))
     turn = F.pmod(F.xxhash64("node", F.lit("turn")), F.lit(1 << 30)) / F.lit(float(1 << 30)) * F.col("size")
-    mixed_buckets = large.join(main.filter("classes > 1"), "band").select("band", "node", "size", "main", turn.alias("turn"))
-    sets = prints.select(F.col("row").alias("node"), "shingles").join(mixed_buckets.select("node").distinct(), "node")
+    place = F.struct("band", "size", "main", turn.alias("turn"))
+    mixed_buckets = (
+        held.select("node", F.inline("buckets"))
+        .join(main.filter("classes > 1"), "band")
+        .groupBy("node")
+        .agg(F.collect_list(place).alias("places"))
+    )
+    sets = prints.select(F.col("row").alias("node"), "shingles").join(mixed_buckets.select("node"), "node")
     possible = _may_be_alike(materialize(with_class(sets, "node", "own"), "bucket-sets"), similarity)
-    buckets = mixed_buckets.groupBy("node").agg(F.collect_list("band").alias("buckets"))  # at most one per band
-    left = materialize(mixed_buckets.join(possible, "node").join(buckets, "node"), "left")
+    left = materialize(mixed_buckets.join(possible, "node"), "left")
     begin, end = 0, SMALL_BUCKET
-    largest = left.agg(F.max("size")).first()[0] or 0
+    largest = left.agg(F.max(F.array_max("places.size"))).first()[0] or 0
     while begin < largest:
-        placed = with_class(with_class(left, "node", "own"), "main", "main_class")
+        members = with_class(left, "node", "own").select(
+            "node", "own", "n", "alone", F.col("places.band").alias("buckets"), F.inline("places")
+        )
+        placed = with_class(members, "main", "main_class")
         outside = placed.filter((F.col("own") != F.col("main_class")) & (F.col("turn") >= begin) & (F.col("turn") < end))
         x, y = outside.alias("x"), placed.alias("y")
         # what x has and y lacks; y lacks as much more of x as x is larger
@@ -287,12 +295,17 @@ def near_duplicates(
     )
     links = materialize(_similar(pairs.distinct(), prints, similarity), "similar-pairs")
     large = members.filter(F.col("size") > SMALL_BUCKET)
-    popular = large.groupBy("node").agg(F.sum("size").alias("meets"))
-    centres = large.join(popular, "node").groupBy("band").agg(F.max(F.struct("meets", "node"))["node"].alias("centre"))
+    # A node is in one bucket per band at most, so its buckets fit in a row.
+    held = materialize(
+        large.groupBy("node").agg(F.collect_list(F.struct("band", "size")).alias("buckets"), F.sum("size").alias("meets")),
+        "large-buckets",
+    )
+    most = F.max(F.struct("meets", "node"))["node"]
+    centres = held.select("node", "meets", F.inline("buckets")).groupBy("band").agg(most.alias("centre"))
     facing = large.join(centres, "band").filter("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
     links = links.union(materialize(_similar(facing.distinct(), prints, similarity), "similar-pairs"))
     roots = connected(links)
-    roots = _join_large_buckets(large, prints, similarity, links, roots)
+    roots = _join_large_buckets(held, prints, similarity, links, roots)
 
     places = same.join(roots, same["node"] == roots["row"], "left").select("same", F.coalesce("root", "node").alias("root"))
     owned = materialize(
