@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwave.session import ship_by_value
+from panelwave.session import materialize, ship_by_value
 
 
 def free_name(df: DataFrame, base: str) -> str:
@@ -47,11 +47,12 @@ def map_arrow(
 
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a row number, and the number's column name.
+    """``docs`` with a row number, stored, and the number's column name.
 
-    It serves to carry decisions back to the rows of a stored table, also
-    where ``doc_id`` is null or repeated.  A stored table is split into
-    partitions the same way whenever it is read, so the numbers are stable.
+    It serves to carry decisions back to the rows, also where ``doc_id`` is
+    null or repeated.  How a table is split when it is read depends on the
+    cores there are at that moment, and the numbers on the split, so they are
+    given once and stored with their rows.
     """
     name = free_name(docs, "row_number")
-    return docs.withColumn(name, F.monotonically_increasing_id()), name
+    return materialize(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name

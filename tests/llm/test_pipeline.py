@@ -34,6 +34,24 @@ def test_each_stage_does_its_work(spark, tmp_path):
     assert sorted(packed, key=str) == kept[-1]
 
 
+def test_decisions_reach_their_rows_when_cores_come_or_go(spark, tmp_path):
+    passage = words(500, 40)
+    texts = [words(k, 60) for k in range(20)] + [words(3, 60), words(7, 60), passage]
+    rows = list(enumerate(texts))
+    for k in range(6):
+        spark.createDataFrame(rows[k::6], "doc_id long, text string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    gone = {corpus_pipeline.drop_exact_copies: {20, 21}, corpus_pipeline.drop_near_duplicates: {20, 21}, corpus_pipeline.drop_contaminated: {22}}
+    for stage, dropped in gone.items():
+        found = stage(spark, docs, str(tmp_path))
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", 1)  # tables are split otherwise from here on
+        try:
+            assert {r["doc_id"] for r in found.collect()} == set(range(23)) - dropped
+        finally:
+            spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
