@@ -56,6 +56,8 @@ PATTERN = re.compile(
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?:[ -]?\d{1,3})?(?!\w))"
 )
+#: Country codes of telephone numbers; those not listed by their beginning have three digits.
+COUNTRY_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _NAME = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
 NAMES = re.compile(
     rf"\b(?:{'|'.join(TITLES)})\b\.? (?P<titled>{_NAME}(?: {_NAME}){{0,2}})|\b(?P<known>(?:{'|'.join(_GIVEN)}) {_NAME})"
@@ -132,7 +134,7 @@ class Surrogates:
         if kind in ("given", "surname"):
             return self.respelled(text, "name", lambda new: new not in _GIVEN)
         digits = re.sub(r"\D", "", text)
-        kept = len(re.match(r"\+(\d*)", text)[1]) if text[0] == "+" else int(kind == "card")  # country, card network
+        kept = len(COUNTRY_CODE.match(digits)[0]) if text[0] == "+" else int(kind == "card")  # country, card network
         valid = kind == "card" and luhn(digits)
         new = self.respelled(digits[kept : len(digits) - valid], kind + digits[:kept], lambda d: kind != "card" or valid or not luhn(digits[:kept] + d))
         new = digits[:kept] + new

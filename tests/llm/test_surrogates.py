@@ -29,6 +29,18 @@ def test_each_kind_keeps_its_form(spark):
     assert pairs.filter("value = surrogate").isEmpty()
 
 
+def test_phone_numbers_keep_only_their_country_code():
+    s = Surrogates("k")
+    numbers = {"+15551234567": "1", "+49176 1234567": "49", "+4917612345678": "49", "+353861234567": "353", "+7 (495) 123-45-67": "7"}
+    for number, code in numbers.items():
+        text, counts = s.replace(f"call {number}.")
+        new = text[5:-1]
+        assert counts["phone"] == 1 and new.startswith(f"+{code}") and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number)
+        old_digits, new_digits = (re.sub(r"\D", "", x)[len(code) :] for x in (number, new))
+        assert sum(a != b for a, b in zip(old_digits, new_digits, strict=True)) > len(old_digits) // 2, (number, new)
+    assert re.sub(r"\D", "", s.value("phone", "+1 (555) 123-4567")) == s.value("phone", "+15551234567")[1:]
+
+
 def test_people_stay_the_same_person_of_the_same_gender():
     text, counts = Surrogates("k").replace("Mrs. Anna Keller met Dr. Ivo Stern. Keller, Anna said: Иван Петров wrote. Anna Keller left.")
     words = text.split()
