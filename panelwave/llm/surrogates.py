@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from math import isqrt, prod
 
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwave.llm.frames import map_arrow
+from panelwave.llm.frames import filled, map_arrow
+from panelwave.session import materialize
 
 #: Characters that stand in for each other.
 ALPHABETS = [
@@ -59,8 +60,12 @@ PATTERN = re.compile(
 #: Country codes of telephone numbers; those not listed by their beginning have three digits.
 COUNTRY_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _NAME = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
-NAMES = re.compile(
-    rf"\b(?:{'|'.join(TITLES)})\b\.? (?P<titled>{_NAME}(?: {_NAME}){{0,2}})|\b(?P<known>(?:{'|'.join(_GIVEN)}) {_NAME})"
+TITLED = re.compile(rf"\b(?:{'|'.join(TITLES)})\b\.? ({_NAME}(?: {_NAME}){{0,2}})")
+#: A word that may be a given name, and the next one; an initial may stand between them.
+PAIR = re.compile(rf"\b({_NAME}+)(?= (?:[^\W\d_]\. )?({_NAME}))")
+#: The given name in a title with a full name, for Spark.
+TITLED_GIVEN = (
+    rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(TITLES)})\.? (\p{{Lu}}\p{{L}}++)(?= (?:\p{{Lu}}\. )?\p{{Lu}}\p{{L}})"
 )
 KINDS = ("email", "ip", "phone", "ssn", "card", "name")
 
@@ -72,10 +77,11 @@ def luhn(digits: str) -> bool:
 
 
 class Surrogates:
-    """The replacements under one key."""
+    """The replacements under one key.  Names are told by the listed given names and those in ``given``."""
 
-    def __init__(self, key: str):
+    def __init__(self, key: str, given: Iterable[str] = ()):
         self._key = hashlib.blake2b(key.encode()).digest()
+        self._known = {*_GIVEN, *given}
         self.value = lru_cache(100_000)(self._value)
 
     def _noise(self, *about: object) -> int:
@@ -158,8 +164,11 @@ class Surrogates:
             return self.value(m.lastgroup, m[0])
 
         words: dict[str, str] = {}
-        for m in NAMES.finditer(text):
-            words.update(self.name(m["titled"] or m["known"]))
+        for m in TITLED.finditer(text):
+            words.update(self.name(m[1]))
+        for m in PAIR.finditer(text):
+            if m[1] in self._known:
+                words.update(self.name(f"{m[1]} {m[2]}"))
         text = PATTERN.sub(swap, text)
         if words:  # also where a person is named again without title or in part
 
@@ -171,13 +180,34 @@ class Surrogates:
         return text, counts
 
 
+def gather_given_names(docs: DataFrame, text_col: str = "text") -> list[str]:
+    """Given names that stand between a title and a surname anywhere in the texts.
+
+    What follows a title can also be any word ("Elm Dr. The house"), so those
+    that are common in lower case are left out: a name is capitalised in more
+    than twice as many texts as it is not.
+    """
+    texts = docs.select(filled(text_col).alias("text"))
+    titled = F.explode(F.regexp_extract_all("text", F.lit(TITLED_GIVEN), F.lit(1)))
+    names = materialize(texts.select(titled.alias("name")).distinct(), "titled-names")
+    if names.isEmpty():
+        return []
+    words = texts.select(F.explode(F.array_distinct(F.split("text", r"[^\p{L}]+"))).alias("word"))
+    used = words.join(names, F.col("word").isin(F.col("name"), F.lower("name")) & (F.lower("word") == F.lower("name")))
+    n_lower, n_name = F.count_if(F.col("word") != F.col("name")), F.count_if(F.col("word") == F.col("name"))
+    return [r["name"] for r in used.groupBy("name").agg((n_name > 2 * n_lower).alias("keep")).filter("keep").collect()]
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace e-mail and IP addresses, phone, card and social security numbers and names in every whole text.
 
     Returns the id column, ``text`` and ``n_email``, ``n_ip``, ``n_phone``,
     ``n_ssn``, ``n_card`` and ``n_name``, how many values were replaced.  Null
-    stays null; texts without personal data stay as they are.
+    stays null; texts without personal data stay as they are.  Names are found
+    after a title, and without one if their given name is listed or stands
+    after a title in any of the texts.
     """
+    given = gather_given_names(docs, text_col)
     schema = T.StructType(
         [
             T.StructField(id_col, docs.schema[id_col].dataType),
@@ -187,7 +217,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     )
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surrogates = Surrogates(key)
+        surrogates = Surrogates(key, given)
         for batch in batches:
             found = [surrogates.replace(t.as_py() or "") for t in batch.column(1)]
             texts = [f[0] if t.is_valid else None for f, t in zip(found, batch.column(1), strict=True)]

@@ -51,6 +51,17 @@ def test_people_stay_the_same_person_of_the_same_gender():
     assert counts["name"] == 10
 
 
+def test_given_names_after_a_title_tell_names_in_other_texts(spark):
+    texts = [
+        "Mr. Robert Jones called.", "Then Robert Miller left.", "Today Robert J. Stone and Robert Paul Woods met.",
+        "He lives at 5 Elm Dr. The House is old, the garden too.", "The Garden of the House",
+    ]
+    found = by_id(replace_personal_data(frame(spark, texts), "k"))
+    assert not any(n in r["text"] for r in found.values() for n in ("Robert", "Jones", "Miller", "Stone", "Woods"))
+    assert [found[k]["n_name"] for k in (0, 1, 2, 4)] == [2, 2, 5, 0]
+    assert found[1]["text"].startswith("Then ") and found[4]["text"] == texts[4]
+
+
 def test_texts_without_personal_data_stay(spark):
     texts = odd_texts() + ["mail a.b@mail1.example.org or 10.1.2.3, 4381893557741609, +1 (803) 555-5351 and 123-45-6789.", "v1.2.3.4.5 in 2020-01-02 (487)"]
     found = by_id(replace_personal_data(frame(spark, texts), "k"))
