@@ -5,7 +5,7 @@ Some secrets can be told by themselves: values assigned to a name like
 Others are too weak alone: any long mixed token may be a key, any url an
 endpoint.  Credentials come in parts, though, so weak candidates are linked
 by position: one is reported only if the parts that complement it stand
-within the same scope of the same text.
+beside it, within the same scope of the same text.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ KINDS = {
         "secret",
     ),
     "identifier": (
-        r"""(?i:user(?:name)?|login|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]+)""",
+        r"""(?:(?i:user(?:name)?|login|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?"""
+        r"""|(?<=://)(?=[^\s:/@"'<>]+:[^\s/@"'<>]+@))([A-Za-z0-9@_.-]+)""",  # also the user in user:password@host
         1,
         3,
         "identifier",
@@ -131,27 +132,31 @@ _MATCHES = "array<struct<kind:string,gap:int,length:int,counts:boolean>>"
 def _link(placed: DataFrame, text: list[str], scope: int) -> DataFrame:
     """Keep base spans, and of the weak ones those that overlap none and have their complements within ``scope``.
 
-    The nearest part of each role on either side decides, so a text with very
-    many parts costs a sort, not all pairs.
+    A complement lies beside the candidate: what overlaps it is the same text
+    read in another way.  So starts and ends are sorted together, and the last
+    end before a start and the first start after an end decide for each role.
+    A text with very many parts costs a sort, not all pairs.
     """
-    forward = Window.partitionBy(*text).orderBy("start", "place").rowsBetween(Window.unboundedPreceding, -1)
-    backward = (
-        Window.partitionBy(*text).orderBy(F.desc("start"), F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    edges = placed.withColumn("opens", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "at", F.when(F.col("opens"), F.col("start")).otherwise(F.col("end"))
     )
-    is_base = F.col("kind").isin(*BASE)
+    order = ["at", "opens", "place"]  # where one part ends and another starts, the end comes first
+    before = Window.partitionBy(*text).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*text).orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+    is_base, opens = F.col("kind").isin(*BASE), F.col("opens")
     near = {}
     for role in ("identifier", "secret", "endpoint"):
         has_role = F.col("kind").isin(*[kind for kind, k in KINDS.items() if k[3] == role])
-        ended = F.max(F.when(has_role, F.col("end"))).over(forward)
-        begins = F.min(F.when(has_role, F.col("start"))).over(backward)
-        near[role] = F.coalesce(F.col("start") - ended <= scope, F.lit(False)) | F.coalesce(
-            begins - F.col("end") <= scope, F.lit(False)
-        )
-    covered = F.coalesce(F.max(F.when(is_base, F.col("end"))).over(forward) > F.col("start"), F.lit(False)) | F.coalesce(
-        F.min(F.when(is_base, F.col("start"))).over(backward) < F.col("end"), F.lit(False)
-    )
+        ended = F.max(F.when(has_role & ~opens, F.col("at"))).over(before)
+        begins = F.min(F.when(has_role & opens, F.col("at"))).over(after)
+        near[role] = F.when(opens, F.col("at") - ended <= scope).otherwise(begins - F.col("at") <= scope)
+    # of the base spans that start before this one's end, does any end after its start?
+    covered = F.when(~opens, F.max(F.when(is_base & opens, F.col("end"))).over(before) > F.col("start"))
+    found = edges.select("*", covered.alias("covered"), *[column.alias(f"near_{role}") for role, column in near.items()])
+    marks = ["covered", *[f"near_{role}" for role in near]]
+    parts = found.groupBy(*placed.columns).agg(*[F.coalesce(F.bool_or(m), F.lit(False)).alias(m) for m in marks])
     keep = is_base
     for kind, needs in COMPLEMENTS.items():
-        complete = reduce(lambda a, b: a & b, [reduce(lambda a, b: a | b, [near[r] for r in roles]) for roles in needs])
-        keep = keep | ((F.col("kind") == kind) & ~covered & complete)
-    return placed.withColumn("keep", keep).filter("keep").drop("keep")
+        complete = reduce(lambda a, b: a & b, [reduce(lambda a, b: a | b, [F.col(f"near_{r}") for r in roles]) for roles in needs])
+        keep = keep | ((F.col("kind") == kind) & ~F.col("covered") & complete)
+    return parts.filter(keep).select(*placed.columns)
