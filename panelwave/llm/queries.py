@@ -8,6 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwave.llm.alignment import align_tokenizers
 from panelwave.llm.decontamination import find_contamination
 from panelwave.llm.exact_dedup import exact_groups
 from panelwave.llm.language import identify_languages, learn_languages
@@ -36,6 +37,10 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
@@ -107,3 +112,9 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_duplicates(_read(spark, base_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the ids of a byte-level tokenizer and of a piece model line up in each document."""
+    docs = _read(spark, base_dir, "documents")
+    return align_tokenizers(docs, _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
