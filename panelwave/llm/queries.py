@@ -13,6 +13,7 @@ from panelwave.llm.decontamination import find_contamination
 from panelwave.llm.exact_dedup import exact_groups
 from panelwave.llm.language import identify_languages, learn_languages
 from panelwave.llm.near_dedup import near_duplicates
+from panelwave.llm.ngram_join import join_by_ngrams
 from panelwave.llm.packing import pack_documents
 from panelwave.llm.quality import learn_quality, score_quality
 from panelwave.llm.samples import held_out
@@ -118,3 +119,8 @@ def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the ids of a byte-level tokenizer and of a piece model line up in each document."""
     docs = _read(spark, base_dir, "documents")
     return align_tokenizers(docs, _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+
+
+def similar_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents share nine tenths of their three-word phrases, directly or through others."""
+    return join_by_ngrams(_read(spark, base_dir, "documents"))

@@ -60,8 +60,11 @@ class Words:
         ]
 
 
-def words_of(texts: pa.Array) -> Iterator[Words]:
-    """The words of an array of texts without nulls, about a megabyte of whole texts at a time."""
+def words_of(texts: pa.Array, fold: np.ndarray = _FOLD) -> Iterator[Words]:
+    """The words of an array of texts without nulls, about a megabyte of whole texts at a time.
+
+    ``fold`` gives the number that each byte counts as, 0 for bytes between words.
+    """
     texts = texts.cast(pa.large_binary())
     if not len(texts):
         return
@@ -71,12 +74,12 @@ def words_of(texts: pa.Array) -> Iterator[Words]:
     while first < len(texts):
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BYTES_AT_ONCE, "right")) - 1)
         own = data[offsets[first] : offsets[end]]
-        yield _split(first, own, offsets[first : end + 1] - offsets[first])
+        yield _split(first, own, offsets[first : end + 1] - offsets[first], fold)
         first = end
 
 
-def _split(first: int, data: memoryview, offsets: np.ndarray) -> Words:
-    folded = _FOLD[np.frombuffer(data, np.uint8)]
+def _split(first: int, data: memoryview, offsets: np.ndarray, fold: np.ndarray) -> Words:
+    folded = fold[np.frombuffer(data, np.uint8)]
     # a border before each byte that doesn't continue the word before it
     inside = np.zeros(len(folded) + 1, bool)
     inside[1:] = folded != 0
