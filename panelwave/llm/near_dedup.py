@@ -7,10 +7,8 @@ its earliest dart.  Two documents agree in a coordinate with a chance equal to
 their (weighted) Jaccard similarity, yet a document needs only about as many
 darts as it has shingles, not one hash per shingle and coordinate.
 
-Documents that agree in all coordinates of a band meet in a bucket.  In small
-buckets every pair is compared, in large ones every member with the member
-that meets most others, and then those that are still in different classes;
-the exact similarity of the shingle sets decides.  Linked documents form a
+Documents that agree in all coordinates of a band stand together.  Among those
+the exact similarity of the shingle sets decides, and linked documents form a
 class.
 """
 
@@ -25,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelwave.llm.crowds import link_crowds, node_of
 from panelwave.llm.frames import filled, map_arrow
 from panelwave.llm.words import mixed, words_of
 from panelwave.session import materialize
@@ -32,7 +31,6 @@ from panelwave.session import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # a pair at the threshold is missed with a chance of 1 in 20,000
-SMALL_BUCKET = 12
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,188 +77,48 @@ def dart_signatures(elements: np.ndarray, owner: np.ndarray, sets: int, size: in
     return found.reshape(sets, size)
 
 
-def _fingerprints(docs: DataFrame, id_col: str, text_col: str, bands: int, rows: int) -> DataFrame:
-    """Per document: a row number, its number of words, a key of its words in order, band keys and sorted shingles."""
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of each text."""
+    for w in words_of(texts):
+        elements, sizes = shingles(w.hashes, w.counts)
+        yield from map(np.unique, np.split(elements, np.cumsum(sizes)[:-1]))
+
+
+def _outlines(texts: DataFrame, bands: int, rows: int) -> DataFrame:
+    """Per document: a row number, a number for its set of shingles (null without words), and its band keys."""
     schema = T.StructType(
         [
-            T.StructField("row", T.LongType()),
-            T.StructField("doc_id", docs.schema[id_col].dataType),
-            T.StructField("n_words", T.LongType()),
-            T.StructField("same", T.StringType()),
-            T.StructField("bands", T.ArrayType(T.LongType())),
-            T.StructField("shingles", T.BinaryType()),
+            T.StructField("at", T.LongType()),
+            texts.schema["doc_id"],
+            T.StructField("node", T.LongType()),
+            T.StructField("keys", T.ArrayType(T.LongType())),
         ]
     )
 
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 36
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at = TaskContext.get().partitionId() << 36
         for batch in batches:
             for w in words_of(batch.column(1)):
                 n = len(w.counts)
                 elements, sizes = shingles(w.hashes, w.counts)
-                owner = np.repeat(np.arange(n), sizes)
-                signature = dart_signatures(elements, owner, n, bands * rows)
+                signature = dart_signatures(elements, np.repeat(np.arange(n), sizes), n, bands * rows)
                 keys = np.zeros((n, bands), np.uint64) + np.arange(bands, dtype=np.uint64) * _STEP
                 for k in range(rows):
                     keys = mixed(keys * _STEP + signature[:, k::rows])
-                ends = np.cumsum(w.counts)
-                same, sets = [], []
-                at = np.cumsum(sizes) - sizes
-                for k in range(n):
-                    own = w.hashes[ends[k] - w.counts[k] : ends[k]]
-                    order = np.arange(1, len(own) + 1, dtype=np.uint64) * _STEP
-                    same.append(f"{int(mixed(own ^ order).sum()):x}-{int(mixed(own + order).sum()):x}-{len(own)}")
-                    sets.append(np.unique((elements[at[k] : at[k] + sizes[k]] >> np.uint64(32)).astype(np.uint32)).tobytes())
-                flat = pa.array(keys.view(np.int64).ravel())
+                sets = np.split(elements, np.cumsum(sizes)[:-1])
+                ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, bands, 0))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.arange(row, row + n)),
+                        pa.array(np.arange(at, at + n)),
                         batch.column(0).slice(w.first_text, n),
-                        pa.array(w.counts.astype(np.int64)),
-                        pa.array(same),
-                        pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), flat),
-                        pa.array(sets, pa.binary()),
+                        pa.array([node_of(np.unique(s)) if len(s) else None for s in sets], pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[sizes > 0].view(np.int64).ravel())),
                     ],
                     names=schema.names,
                 )
-                row += n
-
-    return map_arrow(docs.select(F.col(f"`{id_col}`").alias("doc_id"), filled(text_col).alias("text")), fingerprint, schema)
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose shingle sets have at least this Jaccard similarity."""
-    joined = pairs.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("row").alias("b"), F.col("shingles").alias("y")), "b"
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = np.zeros(len(batch), bool)
-            for k, (x, y) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                if min(len(x), len(y)) >= similarity * max(len(x), len(y)):
-                    both = np.sort(np.concatenate([x, y]), kind="stable")
-                    common = np.count_nonzero(both[1:] == both[:-1])
-                    keep[k] = common >= similarity * (len(both) - common)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    return map_arrow(joined.select("a", "b", "x", "y"), compare, pairs.select("a", "b").schema)
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """The smallest member (``root``) of the component of each ``row`` that occurs in the links ``a``, ``b``.
-
-    Every round takes over the smallest root among the neighbours and then
-    that root's own root, so chains shorten by more than half.
-    """
-    both = materialize(
-        links.select("a", "b").union(links.select("b", "a")).distinct(), "links"
-    )
-    roots = materialize(both.groupBy(F.col("a").alias("row")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots")
-    while True:
-        near = (
-            both.join(roots.withColumnRenamed("row", "b"), "b")
-            .groupBy(F.col("a").alias("row"))
-            .agg(F.min("root").alias("near"))
-        )
-        nearer = roots.join(near, "row").select("row", F.col("root").alias("old"), F.least("root", "near").alias("root"))
-        jump = roots.select(F.col("row").alias("root"), F.col("root").alias("next"))
-        moved = materialize(
-            nearer.join(jump, "root", "left").select("row", "old", F.least("root", F.coalesce("next", "root")).alias("root")),
-            "roots",
-        )
-        roots = moved.select("row", "root")
-        if moved.filter("root != old").isEmpty():
-            return roots
-
-
-def _may_be_alike(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``nodes`` (``node``, ``own``, ``shingles``) that can be alike to a node of another class.
-
-    Returns ``node``, its number of shingles ``n`` and how many of them no other class has, ``alone``.
-
-    Shingles that no other class has add to the union of two sets, but never to
-    what they share.  A node with too many of them is like no node outside its
-    class.  Counted are those in at most two nodes: these can be named by an
-    aggregate that combines frequent shingles before they are shuffled.
-    """
-
-    def single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column(2)]
-            sizes = [len(x) for x in sets]
-            repeated = [pa.array(np.repeat(batch.column(k).to_numpy(), sizes)) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*repeated, pa.array(np.concatenate(sets))], names=["node", "own", "shingle"])
-
-    singles = map_arrow(nodes.select("node", "own", "shingles"), single_shingles, "node long, own long, shingle int")
-    holders = singles.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min("node").alias("x"), F.max("node").alias("y"), F.min("own").alias("a"), F.max("own").alias("b")
-    )
-    in_one_class = holders.filter("n <= 2 and a = b").select(F.explode(F.array_distinct(F.array("x", "y"))).alias("node"))
-    alone = in_one_class.groupBy("node").agg(F.count("*").alias("alone"))
-    sized = nodes.join(alone, "node", "left").select(
-        "node", (F.length("shingles") / 4).alias("n"), F.coalesce("alone", F.lit(0)).alias("alone")
-    )
-    return sized.filter(F.col("n") - F.col("alone") >= similarity * F.col("n"))
-
-
-def _join_large_buckets(
-    held: DataFrame, prints: DataFrame, similarity: float, links: DataFrame, roots: DataFrame
-) -> DataFrame:
-    """The roots after joining further classes within large buckets; ``held`` has each ``node`` with its ``buckets``.
+                at += n
 
-    The most frequent class of a bucket is its main class.  Members outside it
-    that may be alike to others are compared with all members of other
-    classes, a few of them first and then ever more: what joins the main class on the way needs no comparison.
-    Two alike members end in one class, as the one outside the main class
-    meets the other when its turn comes.  A pair is compared in the first of
-    its common buckets only, and not at all if the shingles that either has
-    alone leave too few to share.
-    """
-
-    def with_class(rows: DataFrame, node: str, name: str) -> DataFrame:
-        known = roots.select(F.col("row").alias(node), F.col("root").alias(name))
-        return rows.join(known, node, "left").withColumn(name, F.coalesce(name, node))
-
-    counts = with_class(held, "node", "own").select("own", F.inline("buckets")).groupBy("band", "own").agg(F.count("*").alias("n"))
-    main = counts.groupBy("band").agg(F.max(F.struct("n", "own"))["own"].alias("main"), F.count("*").alias("classes"))
-    turn = F.pmod(F.xxhash64("node", F.lit("turn")), F.lit(1 << 30)) / F.lit(float(1 << 30)) * F.col("size")
-    place = F.struct("band", "size", "main", turn.alias("turn"))
-    mixed_buckets = (
-        held.select("node", F.inline("buckets"))
-        .join(main.filter("classes > 1"), "band")
-        .groupBy("node")
-        .agg(F.collect_list(place).alias("places"))
-    )
-    sets = prints.select(F.col("row").alias("node"), "shingles").join(mixed_buckets.select("node"), "node")
-    possible = _may_be_alike(materialize(with_class(sets, "node", "own"), "bucket-sets"), similarity)
-    left = materialize(mixed_buckets.join(possible, "node"), "left")
-    begin, end = 0, SMALL_BUCKET
-    largest = left.agg(F.max(F.array_max("places.size"))).first()[0] or 0
-    while begin < largest:
-        members = with_class(left, "node", "own").select(
-            "node", "own", "n", "alone", F.col("places.band").alias("buckets"), F.inline("places")
-        )
-        placed = with_class(members, "main", "main_class")
-        outside = placed.filter((F.col("own") != F.col("main_class")) & (F.col("turn") >= begin) & (F.col("turn") < end))
-        x, y = outside.alias("x"), placed.alias("y")
-        # what x has and y lacks; y lacks as much more of x as x is larger
-        lacking = F.greatest(F.col("x.alone"), F.col("y.alone") + F.col("x.n") - F.col("y.n"))
-        apart = x.join(
-            y,
-            (F.col("x.band") == F.col("y.band"))
-            & (F.col("x.own") != F.col("y.own"))
-            & (F.col("x.n") - lacking >= similarity * (F.col("y.n") + lacking))
-            & (F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.band")),
-        )
-        pairs = apart.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        new = materialize(_similar(pairs, prints, similarity), "similar-pairs")
-        if not new.isEmpty():
-            links = links.union(new)
-            roots = connected(links)
-        begin, end = end, end * 8
-    return roots
+    return map_arrow(texts, outline, schema)
 
 
 def near_duplicates(
@@ -279,45 +137,19 @@ def near_duplicates(
     them.  Texts without words, null ones included, are like no other.
     Repeated rows are alike.
     """
-    prints = materialize(_fingerprints(docs, id_col, text_col, bands, rows), "fingerprints")
-    # Documents with the same words in the same order are one node.
-    same = materialize(
-        prints.filter("n_words > 0").groupBy("same").agg(F.min("row").alias("node"), F.count("*").alias("n")), "same-words"
-    )
-    nodes = prints.join(same.select(F.col("node").alias("row")), "row", "left_semi")
-    met = nodes.select(F.col("row").alias("node"), F.explode("bands").alias("band"))
-    shared = met.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
-    members = materialize(met.join(shared, "band"), "band-members")
-
-    small = members.filter(F.col("size") <= SMALL_BUCKET).groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("in"))
-    pairs = small.select(F.posexplode("in").alias("k", "a"), "in").select(
-        "a", F.explode(F.slice("in", F.col("k") + 2, SMALL_BUCKET)).alias("b")
-    )
-    links = materialize(_similar(pairs.distinct(), prints, similarity), "similar-pairs")
-    large = members.filter(F.col("size") > SMALL_BUCKET)
-    # A node is in one bucket per band at most, so its buckets fit in a row.
-    held = materialize(
-        large.groupBy("node").agg(F.collect_list(F.struct("band", "size")).alias("buckets"), F.sum("size").alias("meets")),
-        "large-buckets",
-    )
-    most = F.max(F.struct("meets", "node"))["node"]
-    centres = held.select("node", "meets", F.inline("buckets")).groupBy("band").agg(most.alias("centre"))
-    facing = large.join(centres, "band").filter("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
-    links = links.union(materialize(_similar(facing.distinct(), prints, similarity), "similar-pairs"))
-    roots = connected(links)
-    roots = _join_large_buckets(held, prints, similarity, links, roots)
-
-    places = same.join(roots, same["node"] == roots["row"], "left").select("same", F.coalesce("root", "node").alias("root"))
-    owned = materialize(
-        prints.select("row", "doc_id", "same", "n_words")
-        .join(places, "same", "left")
-        .select("row", "doc_id", F.when(F.col("n_words") > 0, F.col("root")).otherwise(F.col("row")).alias("root")),
-        "near-classes",
+    texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), filled(text_col).alias("text"))
+    outlines = materialize(_outlines(texts, bands, rows), "outlines")
+    roots = link_crowds(outlines, texts, shingle_sets, round(100 * similarity))
+    # texts without words are like no other
+    root = F.coalesce("root", "node", F.col("at"))
+    owned = outlines.join(roots.withColumnRenamed("row", "node"), "node", "left").select(
+        "at", "doc_id", F.struct(F.col("node").isNull().alias("blank"), root.alias("root")).alias("root")
     )
-    classes = owned.groupBy("root").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("class_size"))
+    owned = materialize(owned, "near-classes")
+    classes = owned.groupBy("root").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("class_size"))
     return owned.join(classes, "root").select(
         "doc_id",
         F.col("first.doc_id").alias("class_id"),
         "class_size",
-        (F.col("row") == F.col("first.row")).alias("kept"),
+        (F.col("at") == F.col("first.at")).alias("kept"),
     )

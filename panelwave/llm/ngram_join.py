@@ -6,10 +6,8 @@ linked if that count reaches a bound that follows from their sizes.
 
 The same bound says in how many columns two linked rows may differ.  The
 columns are dealt into more blocks than that, so linked rows are equal
-throughout at least one block of columns.  Rows that are equal in a block stand together, directly or
-through others, and only rows that stand together are multiplied.  A large
-crowd is cut into tiles: first every tile with itself, then those rows that
-didn't join the crowd's main component with all others.
+throughout at least one block of columns.  Only rows that are equal in a block,
+directly or through others, are multiplied.
 """
 
 from __future__ import annotations
@@ -23,17 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelwave.llm.crowds import link_crowds, node_of
 from panelwave.llm.frames import filled, map_arrow
-from panelwave.llm.near_dedup import connected
 from panelwave.llm.words import mixed, words_of
 from panelwave.session import materialize
 
 NGRAM_WORDS = 3
 PERCENT = 90
-TILE_ROWS, TILE_NGRAMS = 1024, 1 << 20
-DENSE_COLUMNS = 1024  # multiplied at a time
-PAIRS_AT_ONCE = 1 << 22
-FILTER_BITS = 1 << 24  # 2 MB, however many documents there are
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Words are what white space separates; A-Z count as a-z.
@@ -91,108 +85,6 @@ def block_keys(ngrams: np.ndarray, windows: list[tuple[int, int, int, int]]) ->
     return np.concatenate(keys)
 
 
-def overlaps(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
-    """How many n-grams each set of ``x`` shares with each of ``y``: the product of their incidence matrices."""
-    columns, column = np.unique(np.concatenate([*x, *y]), return_inverse=True)
-    x_row, y_row = (np.repeat(np.arange(len(s)), [len(own) for own in s]) for s in (x, y))
-    x_column, y_column = column[: len(x_row)], column[len(x_row) :]
-    x_count, y_count = (np.bincount(c, minlength=len(columns)) for c in (x_column, y_column))
-    counts = np.zeros((len(x), len(y)), np.float32)
-    often = x_count * y_count * 50 > len(x) * len(y)
-    place = np.cumsum(often) - 1
-    for first in range(0, int(often.sum()), DENSE_COLUMNS):
-        parts = []
-        for row, col, n in ((x_row, x_column, len(x)), (y_row, y_column, len(y))):
-            here = often[col] & (place[col] >= first) & (place[col] < first + DENSE_COLUMNS)
-            part = np.zeros((n, DENSE_COLUMNS), np.float32)
-            part[row[here], place[col[here]] - first] = 1
-            parts.append(part)
-        counts += parts[0] @ parts[1].T
-    # a rare column adds 1 for each pair of rows that have it
-    order = np.argsort(y_column, kind="stable")
-    y_start = np.cumsum(y_count) - y_count
-    rare = ~often[x_column] & (y_count[x_column] > 0)
-    row, col = x_row[rare], x_column[rare]
-    flat, done = counts.ravel(), np.cumsum(y_count[col])
-    first = 0
-    while first < len(row):
-        end = max(first + 1, int(np.searchsorted(done, (done[first - 1] if first else 0) + PAIRS_AT_ONCE)))
-        n = y_count[col[first:end]]
-        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        other = y_row[order[np.repeat(y_start[col[first:end]], n) + within]]
-        np.add.at(flat, np.repeat(row[first:end], n) * len(y) + other, 1)
-        first = end
-    return counts
-
-
-def linked_rows(x: list[np.ndarray], y: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``x`` and of ``y`` whose links join all that are linked, without those that would close a circle."""
-    common = overlaps(x, y).astype(np.int64)
-    sizes = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y])[None, :]
-    alike = common * (100 + percent) >= percent * sizes
-    open_x, open_y, found = np.ones(len(x), bool), np.ones(len(y), bool), []
-    for start in range(len(x)):
-        edge = [start] if open_x[start] else []
-        open_x[start] = False
-        while edge:
-            row = edge.pop()
-            new_y = np.flatnonzero(alike[row] & open_y)
-            open_y[new_y] = False
-            found += [(row, k) for k in new_y.tolist()]
-            for k in new_y.tolist():
-                new_x = np.flatnonzero(alike[:, k] & open_x)
-                open_x[new_x] = False
-                found += [(j, k) for j in new_x.tolist()]
-                edge += new_x.tolist()
-    pairs = np.array(found, np.int64).reshape(-1, 2)
-    return pairs[:, 0], pairs[:, 1]
-
-
-def _standing_together(keys: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect the nodes with a common key; a frequent key is spread over many ranges."""
-    ordered = keys.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        first_key = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            key, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            if last is None:
-                first_key = (key[0], node[0])
-                last = (key[0], node[0])
-            key, node = np.append(last[0], key), np.append(last[1], node)
-            same = (key[1:] == key[:-1]) & (node[1:] != node[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node[:-1][same]), pa.array(node[1:][same]), pa.nulls(int(same.sum()), pa.int64())], names=["a", "b", "key"]
-            )
-            last = (key[-1], node[-1])
-        if last is not None:  # a key may go on in the next range
-            ends = np.array([first_key, last], np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 1]), pa.array(ends[:, 1]), pa.array(ends[:, 0])], names=["a", "b", "key"])
-
-    found = materialize(map_arrow(ordered, neighbours, "a long, b long, key long"), "equal-blocks")
-    ends = found.filter("key is not null")
-    across = ends.join(ends.groupBy("key").agg(F.min("a").alias("first")), "key").select(F.col("first").alias("a"), "b")
-    return found.filter("key is null").select("a", "b").union(across.filter("a != b")).distinct()
-
-
-def _products(tiles: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` within each ``tile``, between rows marked ``left`` and rows marked ``right``."""
-
-    def multiply(rows: pa.Table) -> pa.Table:
-        node, sets = rows["node"].to_numpy(), [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["ngrams"]]
-        left, right = (np.flatnonzero(rows[c].to_numpy()) for c in ("left", "right"))
-        if not len(left) or not len(right):
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        a, b = linked_rows([sets[k] for k in left], [sets[k] for k in right], percent)
-        a, b = node[left[a]], node[right[b]]
-        return pa.table({"a": a[a != b], "b": b[a != b]})
-
-    return tiles.groupBy("crowd", "tile").applyInArrow(multiply, "a long, b long")
-
-
 def join_by_ngrams(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = NGRAM_WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -213,10 +105,6 @@ def join_by_ngrams(
         [id_field, T.StructField("node", T.LongType()), T.StructField("n_shingles", T.LongType()), T.StructField("keys", T.ArrayType(T.LongType()))]
     )
 
-    def node_of(ngrams: np.ndarray) -> int:
-        """One number for a set of n-grams."""
-        return int(mixed(mixed(ngrams).sum(keepdims=True) + np.uint64(len(ngrams))).view(np.int64)[0])
-
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(ngram_sets(batch.column(1), words))
@@ -232,60 +120,7 @@ def join_by_ngrams(
             )
 
     outlines = materialize(map_arrow(texts, outline, schema), "outlines")
-    crowds = connected(_standing_together(outlines.select(F.explode("keys").alias("key"), "node"))).select(
-        F.col("row").alias("node"), F.col("root").alias("crowd")
-    )
-
-    # Only documents that stand with others are read as sets again.  The filter lets a few more through.
-    bit = F.pmod("node", F.lit(FILTER_BITS))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))
-    marks = crowds.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(mask).alias("bits")).toArrow()
-    wanted = np.zeros(FILTER_BITS // 64, np.int64)
-    wanted[marks["at"].to_numpy()] = marks["bits"].to_numpy()
-
-    def sets_of_crowds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for ngrams in ngram_sets(batch.column(0), words):
-                node = node_of(ngrams) if len(ngrams) else 0
-                at = node % FILTER_BITS
-                if len(ngrams) and int(wanted[at >> 6]) >> (at & 63) & 1:
-                    found.append((node, len(ngrams), ngrams.tobytes()))
-            columns = list(zip(*found, strict=True)) or [[], [], []]
-            kinds = (pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["node", "n", "ngrams"])
-
-    sets = map_arrow(texts.select("text"), sets_of_crowds, "node long, n long, ngrams binary").join(crowds, "node")
-    rows = materialize(sets.dropDuplicates(["node"]), "crowd-sets")
-    sizes = rows.groupBy("crowd").agg(F.count("*").alias("rows"), F.sum("n").alias("ngrams_held"))
-    tiles = F.ceil(F.greatest(F.col("rows") / TILE_ROWS, F.col("ngrams_held") / TILE_NGRAMS)).cast("int")
-    tiled = rows.join(sizes.select("crowd", tiles.alias("tiles")), "crowd")
-    place = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    yes = F.lit(True)
-    within = tiled.select("crowd", F.array(place).alias("tile"), "node", "ngrams", yes.alias("left"), yes.alias("right"))
-    links = materialize(_products(within, percent), "ngram-links")
-    roots = connected(links)
-
-    large = tiled.filter("tiles > 1").join(roots.withColumnRenamed("row", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members = large.groupBy("crowd", "root").agg(F.count("*").alias("n"))
-    main = members.groupBy("crowd").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
-    outside = F.ceil((F.col("all") - F.col("most")) * F.col("tiles") / F.col("all")).cast("int")
-    apart = large.join(main.filter("all > most"), "crowd").select(
-        "crowd", "tiles", "node", "ngrams", (F.col("root") != F.col("main")).alias("out"), outside.alias("out_tiles")
-    )
-    own_out = F.pmod(F.xxhash64("node"), F.col("out_tiles")).cast("int")
-    columns = ["crowd", "tile", "node", "ngrams", "left", "right"]
-    # every tile of rows outside the main component meets every tile of all rows
-    as_left = apart.filter("out").withColumn("to", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "crowd", F.array(own_out, "to").alias("tile"), "node", "ngrams", yes.alias("left"), F.lit(False).alias("right")
-    )
-    as_right = apart.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("out_tiles") - 1))).select(
-        "crowd", F.array("to", place).alias("tile"), "node", "ngrams", F.lit(False).alias("left"), yes.alias("right")
-    )
-    across = materialize(_products(as_left.select(columns).union(as_right.select(columns)), percent), "ngram-links")
-    if not across.isEmpty():
-        roots = connected(links.union(across))
-
+    roots = link_crowds(outlines, texts, lambda column: ngram_sets(column, words), percent)
     placed = outlines.select("doc_id", "node", "n_shingles").join(roots.withColumnRenamed("row", "node"), "node", "left")
     placed = materialize(placed.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")), "placed")
     smallest = placed.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))

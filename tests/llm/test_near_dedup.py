@@ -8,7 +8,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from panelwave.llm.near_dedup import connected, dart_signatures, near_duplicates
+from panelwave.llm.crowds import connected
+from panelwave.llm.near_dedup import dart_signatures, near_duplicates
 from panelwave.llm.words import words_of
 from tests.llm.rows import by_id, frame, odd_texts, words
 from tests.llm.test_decontamination import split

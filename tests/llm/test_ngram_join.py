@@ -8,8 +8,9 @@ import re
 import numpy as np
 import pytest
 
-from panelwave.llm import ngram_join
-from panelwave.llm.ngram_join import block_keys, join_by_ngrams, overlaps, size_windows
+from panelwave.llm import crowds
+from panelwave.llm.crowds import overlaps
+from panelwave.llm.ngram_join import block_keys, join_by_ngrams, size_windows
 from tests.llm.rows import by_id, frame, odd_texts, words
 
 
@@ -43,7 +44,7 @@ def edited(text, seed, most):
 
 @pytest.mark.parametrize("tile_rows", [1024, 20])
 def test_equals_all_pairs(spark, monkeypatch, tile_rows):
-    monkeypatch.setattr(ngram_join, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(crowds, "TILE_ROWS", tile_rows)
     base, long = words(11, 120), words(12, 900)
     texts = odd_texts() + [edited(base, k, 5) for k in range(250)] + [edited(long, k, 40) for k in range(80)]
     texts += ["a b c", "A  b\tc", "a b", "b a", "a b ", *[" ".join(words(13, 60).split(" ")[: 40 + k]) for k in range(20)]]
