@@ -36,6 +36,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
+def row_versions(df: DataFrame, keys: Sequence[str], since: str, tie: str) -> DataFrame:
+    """Every version of each key with its number (``version``) and when the next one replaced it (``replaced_at``).
+
+    Rows of one key and moment are one version: the one with the greatest ``tie``.
+    """
+    history = Window.partitionBy(*keys).orderBy(since)
+    return latest_per_key(df, [*keys, since], [tie]).select(
+        *df.columns, F.row_number().over(history).alias("version"), F.lead(since).over(history).alias("replaced_at")
+    )
+
+
 def apply_corrections(
     panel: DataFrame,
     corrections: DataFrame,

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -190,3 +190,34 @@ def attach_one(left: DataFrame, right: DataFrame, on: Sequence[str], columns: Ma
         ).otherwise(F.raise_error(F.lit("a key matches several different rows on the right side"))).alias("_f"),
     )
     return left.join(checked, list(on), "left").select(*left.columns, *[F.col(f"_f.{dst}").alias(dst) for dst in columns.values()])
+
+
+def contradicting_answers(panel: DataFrame, entity: str = "idpers", time: str = "year") -> DataFrame:
+    """Answers that contradict the same person's other answers, one row each with its ``variable`` and ``value``.
+
+    - ``sex``: another one than the person's most frequent; all of them if several are equally frequent
+    - ``age``: the year of birth that follows differs by more than a year from the person's median
+    - ``ownkid``: fewer children born than in an earlier year
+    - ``nbb_``: a new baby, but no child born so far
+
+    Negative codes and null are neither judged nor used as evidence.
+    """
+    person = Window.partitionBy(entity)
+    earlier = person.orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    born = F.when(F.col("age") >= 0, F.col(time) - F.col("age"))
+    counts = [F.count_if(F.col("sex") == code).over(person) for code in (1, 2, 3)]
+    children = F.when(F.col("ownkid") >= 0, F.col("ownkid"))
+    judged = panel.select(
+        entity, time, "sex", "age", "ownkid", "nbb_", F.array(*counts).alias("_sexes"), born.alias("_born"),
+        F.median(born).over(person).alias("_median"), F.max(children).over(earlier).alias("_most"),
+    )
+    most = F.array_max("_sexes")
+    usual = (F.get("_sexes", F.col("sex") - 1) == most) & (F.size(F.filter("_sexes", lambda n: n == most)) == 1)
+    suspect = {
+        "sex": F.col("sex").between(1, 3) & ~usual,
+        "age": F.abs(F.col("_born") - F.col("_median")) > 1,
+        "ownkid": (F.col("ownkid") >= 0) & (F.col("ownkid") < F.col("_most")),
+        "nbb_": (F.col("nbb_") == 1) & (F.col("ownkid") == 0),
+    }
+    found = F.array(*[F.when(wrong, F.struct(F.lit(c).alias("variable"), F.col(c).alias("value"))) for c, wrong in suspect.items()])
+    return judged.select(entity, time, F.explode(F.array_compact(found)).alias("_found")).select(entity, time, "_found.*")

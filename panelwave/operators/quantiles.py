@@ -16,7 +16,8 @@ While a range spans orders of magnitude its buckets are equal on a signed
 logarithmic scale, later on a linear one.  The two ends of a range never share
 a bucket, so every pass narrows it and the search ends for any data, and a
 value repeated in a third of all rows costs nothing extra.
-Quantiles use linear interpolation between
+Infinite values and NaN, which counts as larger than all others, are counted
+apart and never enter the search.  Quantiles use linear interpolation between
 order statistics: the p-quantile of n sorted values sits at 1-based position
 ``1 + p (n - 1)``.
 """
@@ -138,6 +139,12 @@ def _refine(data: DataFrame, by: Sequence[str], targets: list[_Target], buckets:
                 acc += r["n"]
 
 
+def _extent(data: DataFrame, by: Sequence[str]) -> dict[tuple, tuple[int, float, float]]:
+    """Count, minimum and maximum of ``_v`` per group."""
+    rows = data.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).collect()
+    return {tuple(r[c] for c in by): (r["_n"], r["_lo"], r["_hi"]) for r in rows}
+
+
 def order_statistics(
     df: DataFrame,
     value: str,
@@ -154,27 +161,40 @@ def order_statistics(
     are handled on the driver.
     """
     data = df.select(*by, F.col(value).cast(T.DoubleType()).alias("_v")).filter(F.col("_v").isNotNull())
-    if stats is None:
-        stats = {
-            tuple(r[c] for c in by): (r["_n"], r["_lo"], r["_hi"])
-            for r in data.groupBy(*by)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-            .collect()
-        }
+    stats = stats or _extent(data, by)
+    below: dict[tuple, int] = {}
+    found: dict[tuple[tuple, int], float] = {}
+    if not all(math.isfinite(x) for _, lo, hi in stats.values() for x in (lo, hi)):
+        finite = F.abs("_v") < math.inf
+        rows = data.groupBy(*by).agg(
+            F.count_if(F.col("_v") == -math.inf).alias("_low"), F.count_if(finite).alias("_n"), F.count_if(F.col("_v") == math.inf).alias("_high"),
+            F.min(F.when(finite, F.col("_v"))).alias("_lo"), F.max(F.when(finite, F.col("_v"))).alias("_hi"),
+        ).collect()
+        stats = {}
+        for r in rows:
+            group = tuple(r[c] for c in by)
+            below[group], stats[group] = r["_low"], (r["_n"], r["_lo"], r["_hi"])
+            for k in ranks.get(group, ()):
+                if k < r["_low"]:
+                    found[group, k] = -math.inf
+                elif k >= r["_low"] + r["_n"]:
+                    found[group, k] = math.inf if k < r["_low"] + r["_n"] + r["_high"] else math.nan
+        data = data.filter(finite)
     targets: list[_Target] = []
     for group, wanted in ranks.items():
         if group not in stats:
             continue
         n, lo, hi = stats[group]
-        for k in sorted(set(wanted)):
+        for k in sorted({k - below.get(group, 0) for k in wanted}):
             if 0 <= k < n:
                 t = _Target(len(targets), group, k, lo, hi, 0, n)
                 if lo == hi:
                     t.value = lo
                 targets.append(t)
+    ranked = [(t, t.rank + below.get(t.group, 0)) for t in targets]
     while open_targets := [t for t in targets if t.value is None]:
         _refine(data, by, open_targets, buckets)
-    return {(t.group, t.rank): t.value for t in targets}
+    return found | {(t.group, rank): t.value for t, rank in ranked}
 
 
 def quantile_ranks(n: int, p: float) -> tuple[int, int, float]:
@@ -201,13 +221,7 @@ def exact_quantiles(
     values when the caller has them already, saving one pass.
     """
     data = df.select(*by, F.col(value).cast(T.DoubleType()).alias("_v")).filter(F.col("_v").isNotNull())
-    if stats is None:
-        stats = {
-            tuple(r[c] for c in by): (r["_n"], r["_lo"], r["_hi"])
-            for r in data.groupBy(*by)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-            .collect()
-        }
+    stats = stats or _extent(data, by)
     if counts is not None:
         counts.update({g: s[0] for g, s in stats.items()})
     ranks: dict[tuple, list[int]] = {}

@@ -170,3 +170,46 @@ def happiness_lag_models(spark: SparkSession, base_dir: str) -> DataFrame:
     fits = fit_model_set(lagged, HAPPY, specs, {name: F.col(name) for name in names})
     n = F.create_map(*[F.lit(x) for fit in fits.values() for x in (fit.model_id, fit.n)])
     return coefficient_table(spark, fits).withColumn("n", n[F.col("model_id")].cast("long"))
+
+
+def childless_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of each sex still childless at each age, from the steps between two interviews.
+
+    Persons count only while they are observed without a child, so those who
+    join late, drop out or never have a child are weighed rightly.
+    """
+    history = Window.partitionBy("idpers").orderBy("year")
+    steps = _histories(spark, base_dir).withColumn("before", F.lag("parenthood").over(history))
+    per_age = (
+        steps.filter("before = 'no_children' and age >= 0 and sex_fct in ('man', 'woman')")
+        .groupBy("sex_fct", "age")
+        .agg(F.count("*").alias("at_risk"), F.count_if(F.col("parenthood") == "has_children").alias("first_children"))
+        .withColumn("rate", F.col("first_children") / F.col("at_risk"))
+    )
+    up_to_age = Window.partitionBy("sex_fct").orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    return per_age.withColumn("still_childless", F.product(1 - F.col("rate")).over(up_to_age))
+
+
+def couple_happiness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How happy both partners of a couple are with each other, by years since their first child.
+
+    A couple is a man and a woman of one household who are both married or in
+    a registered partnership, and the only ones there who are.
+    """
+    partners = _histories(spark, base_dir).filter(F.col("civsta").isin(2, 6))
+    man, woman = (F.col("sex_fct") == sex for sex in ("man", "woman"))
+    couples = (
+        partners.groupBy("idhous", "year")
+        .agg(
+            F.count("*").alias("n"), F.count_if(man).alias("men"), F.count_if(woman).alias("women"),
+            F.max("years_since_first_child").alias("years_since_first_child"),
+            F.max(F.when(man, F.col(HAPPY))).alias("man"), F.max(F.when(woman, F.col(HAPPY))).alias("woman"),
+        )
+        .filter("n = 2 and men = 1 and women = 1")
+    )
+    answered = F.col("man").isNotNull() & F.col("woman").isNotNull()
+    return couples.groupBy("years_since_first_child").agg(
+        F.count("*").alias("couples"), F.count_if(answered).alias("answered"),
+        F.avg(F.when(answered, F.col("man"))).alias("mean_man"), F.avg(F.when(answered, F.col("woman"))).alias("mean_woman"),
+        F.avg(F.abs(F.col("man") - F.col("woman"))).alias("mean_gap"),
+    )

@@ -22,12 +22,13 @@ from panelwave.operators.panel import (
     fill_forward,
     fill_up_down,
     observation_index as obs_index_col,
+    row_versions,
 )
 from panelwave.functions.recode import median_split
 from panelwave.operators.quantiles import exact_median
 from panelwave.operators.sketches import approx_distinct, approx_median
 from panelwave.plans import codebook as cb
-from panelwave.plans.study import study_for
+from panelwave.plans.study import DELIVERY_ORDER, PANEL_KEY, in_panel_years, study_for, wave_file_panel
 
 OLD_SLEEP_ITEM_WAVES = range(cb.SLEEP_OLD_ITEM_YEARS[0], cb.SLEEP_OLD_ITEM_YEARS[1] + 1)
 
@@ -272,3 +273,14 @@ def approx_income_split(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_persons_by_canton_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct persons (2% error at 95%) and exact rows per recorded canton and wave."""
     return approx_distinct(study_for(spark, base_dir).current_panel(), ["canton", "year"], "idpers", 0.005)
+
+
+def panel_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every answer a person-year ever had, and the time it was the current one."""
+    rows = study_for(spark, base_dir).table("person_waves")
+    return row_versions(rows.filter(in_panel_years(rows)), PANEL_KEY, *DELIVERY_ORDER)
+
+
+def merge_wave_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten original wave files, each with its own column names and types, as one long panel."""
+    return wave_file_panel(spark, base_dir)

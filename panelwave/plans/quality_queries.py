@@ -122,3 +122,8 @@ def normalize_names(spark: SparkSession, base_dir: str) -> DataFrame:
 def resolve_wave_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every template resolved to each wave's column name, checked against the recorded one."""
     return waves.resolve_wave_columns(study_for(spark, base_dir).table("wave_variables"))
+
+
+def suspect_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answers of the corrected panel that contradict the same person's other answers."""
+    return quality.contradicting_answers(study_for(spark, base_dir).corrected_panel())

@@ -11,7 +11,7 @@ entry; they are checked against brute-force NumPy versions instead.
 from __future__ import annotations
 
 from panelwave.plans import codebook as cb
-from panelwave.sources.tables import PERSON_WAVES
+from panelwave.sources.tables import PERSON_WAVES, WAVE_FILE_PANEL, WAVE_FILE_YEARS
 
 _PANEL_COLS = PERSON_WAVES.fieldNames()
 _TIEBREAK = ", ".join(
@@ -501,6 +501,75 @@ _childless AS (
 )
 
 
+def _wave_file_select(year: int) -> str:
+    yy, columns = f"{year % 100:02d}", []
+    for name in WAVE_FILE_PANEL.fieldNames():
+        if name == "year":
+            own = str(year)
+        elif name in ("idpers", "generation", "iptotni", "iwyni"):
+            own = name
+        elif (name == "p_c06" and year > 2004) or (name == "p_c06a" and year < 2004):
+            own = "NULL"
+        else:
+            own = f"{name[0]}{yy}{name[2:]}" if name[:2] in ("p_", "h_") else f"{name}{yy}"
+        columns.append(f"{own} AS {name}")
+    return f"SELECT {', '.join(columns)} FROM wave_{year}"
+
+
+MERGE_WAVE_FILES_SQL = " UNION ALL ".join(map(_wave_file_select, WAVE_FILE_YEARS))
+
+PANEL_VERSIONS_SQL = f"""
+WITH versions AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY idpers, year, delivered_at ORDER BY delivery_id DESC, {_TIEBREAK}) AS _rn
+    FROM person_waves WHERE year BETWEEN {cb.FIRST_WAVE} AND {cb.LAST_WAVE})
+  WHERE _rn = 1)
+SELECT *, CAST(row_number() OVER w AS INTEGER) AS version, lead(delivered_at) OVER w AS replaced_at
+FROM versions WINDOW w AS (PARTITION BY idpers, year ORDER BY delivered_at)
+"""
+
+SUSPECT_ANSWERS_SQL = _with(
+    CORRECTED_PANEL_CTE
+    + """,
+sexes AS (SELECT idpers, sex, count(*) AS n FROM corrected_panel WHERE sex BETWEEN 1 AND 3 GROUP BY ALL),
+usual AS (SELECT idpers, CASE WHEN count(*) = 1 THEN min(sex) END AS sex
+  FROM (SELECT * FROM sexes QUALIFY n = max(n) OVER (PARTITION BY idpers)) GROUP BY idpers),
+births AS (SELECT idpers, median(year - age) AS born FROM corrected_panel WHERE age >= 0 GROUP BY idpers)""",
+    """SELECT idpers, year, 'sex' AS variable, p.sex AS value FROM corrected_panel p JOIN usual u USING (idpers)
+      WHERE p.sex BETWEEN 1 AND 3 AND p.sex IS DISTINCT FROM u.sex
+    UNION ALL SELECT idpers, year, 'age', age FROM corrected_panel JOIN births USING (idpers)
+      WHERE age >= 0 AND abs(year - age - born) > 1
+    UNION ALL SELECT idpers, year, 'ownkid', ownkid FROM corrected_panel p WHERE ownkid >= 0 AND EXISTS
+      (SELECT 1 FROM corrected_panel q WHERE q.idpers = p.idpers AND q.year < p.year AND q.ownkid > p.ownkid)
+    UNION ALL SELECT idpers, year, 'nbb_', nbb_ FROM corrected_panel WHERE nbb_ = 1 AND ownkid = 0""",
+)
+
+CHILDLESS_BY_AGE_SQL = _with(
+    HISTORIES_CTE
+    + """,
+steps AS (SELECT *, lag(parenthood) OVER (PARTITION BY idpers ORDER BY year) AS before FROM histories),
+ages AS (SELECT sex_fct, age, count(*) AS at_risk, count(*) FILTER (parenthood = 'has_children') AS first_children
+  FROM steps WHERE before = 'no_children' AND age >= 0 AND sex_fct IN ('man', 'woman') GROUP BY ALL)""",
+    """SELECT a.*, first_children / at_risk AS rate, (SELECT product(1 - b.first_children / b.at_risk) FROM ages b
+      WHERE b.sex_fct = a.sex_fct AND b.age <= a.age) AS still_childless FROM ages a""",
+)
+
+COUPLE_HAPPINESS_SQL = _with(
+    HISTORIES_CTE
+    + """,
+partners AS (SELECT * FROM histories WHERE civsta IN (2, 6) QUALIFY count(*) OVER (PARTITION BY idhous, year) = 2),
+couples AS (SELECT greatest(m.years_since_first_child, w.years_since_first_child) AS years_since_first_child,
+    m.hpyprtnr_depvar AS man, w.hpyprtnr_depvar AS woman
+  FROM partners m JOIN partners w USING (idhous, year) WHERE m.sex_fct = 'man' AND w.sex_fct = 'woman'),
+known AS (SELECT * FROM couples WHERE man IS NOT NULL AND woman IS NOT NULL)""",
+    """SELECT c.years_since_first_child, c.couples, coalesce(k.answered, 0) AS answered, k.mean_man, k.mean_woman, k.mean_gap
+    FROM (SELECT years_since_first_child, count(*) AS couples FROM couples GROUP BY ALL) c LEFT JOIN
+      (SELECT years_since_first_child, count(*) AS answered, avg(man) AS mean_man, avg(woman) AS mean_woman,
+        avg(abs(man - woman)) AS mean_gap FROM known GROUP BY ALL) k
+      ON c.years_since_first_child IS NOT DISTINCT FROM k.years_since_first_child""",
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every query SQL states exactly."""
     return {
@@ -559,4 +628,9 @@ def oracle_queries() -> dict[str, str]:
         "panel_retention": PANEL_RETENTION_SQL,
         "happiness_event_study_balanced": HAPPINESS_EVENT_STUDY_BALANCED_SQL,
         "parents_vs_childless": PARENTS_VS_CHILDLESS_SQL,
+        "merge_wave_files": MERGE_WAVE_FILES_SQL,
+        "panel_versions": PANEL_VERSIONS_SQL,
+        "suspect_answers": SUSPECT_ANSWERS_SQL,
+        "childless_by_age": CHILDLESS_BY_AGE_SQL,
+        "couple_happiness": COUPLE_HAPPINESS_SQL,
     }

@@ -35,7 +35,8 @@ from panelwave.operators.panel import apply_corrections, build_histories, latest
 from panelwave.operators.quantiles import exact_median
 from panelwave.plans import codebook as cb
 from panelwave.session import materialize
-from panelwave.sources.tables import read_table
+from panelwave.sources.tables import WAVE_FILE_PANEL, WAVE_FILE_YEARS, read_table, table_path
+from panelwave.sources.waves import merge_wave_files
 
 PANEL_KEY = ("idpers", "year")
 DELIVERY_ORDER = ("delivered_at", "delivery_id")
@@ -208,6 +209,19 @@ class PanelStudy:
         return self._memo(key, build)
 
 
+def wave_file_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten original wave files as one panel."""
+    waves = {year: spark.read.parquet(table_path(base_dir, f"wave_{year}")) for year in WAVE_FILE_YEARS}
+    return merge_wave_files(waves, WAVE_FILE_PANEL)
+
+
+class WaveFileStudy(PanelStudy):
+    """The same study on the original wave files instead of the deliveries."""
+
+    def current_panel(self) -> DataFrame:
+        return self._memo("current", lambda: materialize(wave_file_panel(self.spark, self.base_dir), "wave-files", ("year",)))
+
+
 _STUDIES: dict[tuple[str, str], PanelStudy] = {}
 _STUDIES_LOCK = threading.Lock()
 
@@ -221,6 +235,12 @@ def study_for(spark: SparkSession, base_dir: str) -> PanelStudy:
         return _STUDIES[key]
 
 
+def register_study(name: str, study: PanelStudy) -> None:
+    """Let queries of this session find ``study`` under ``name`` in place of a folder."""
+    with _STUDIES_LOCK:
+        _STUDIES[(study.spark.sparkContext.applicationId, name)] = study
+
+
 def reset_studies() -> None:
     """Forget all cached studies (for example after the input files changed)."""
     with _STUDIES_LOCK:

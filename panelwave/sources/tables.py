@@ -50,6 +50,17 @@ WAVE_VARIABLES = _schema(
 
 CODE_LABELS = _schema(("variable", _S), ("code", _I), ("label", _S), ("level_order", _I))
 
+# The variables of the original wave files under their panel names.
+WAVE_FILE_PANEL = _schema(
+    ("idpers", _L), ("idhous", _L), ("year", _I), ("age", _I), ("generation", _I), ("sex", _I), ("civsta", _I),
+    ("educat", _I), ("edugr", _I), ("edyear", _I), ("p_e15", _I), ("iptotni", _D), ("iwyni", _D), ("canton", _I),
+    ("com2_", _I), ("p_p10", _I), ("p_p11", _I), ("p_p19", _I), ("p_p46", _I), ("p_p47", _I), ("p_p67", _I),
+    ("p_c06", _I), ("p_c06a", _I), ("p_f04", _I), ("p_n04", _I), ("p_n14", _I), ("p_n21", _I), ("p_n28", _I),
+    ("p_n32", _I), ("h_f53", _I), ("p_f50", _I), ("ownkid", _I), ("nbb_", _I), ("nbkid", _I), ("nbpers", _I),
+    ("p_f54", _I), ("p_c44", _I), ("p_c47", _I), ("p_c48", _I), ("p_c49", _I), ("p_c50", _I), ("p_c18", _I), ("h_h01", _I),
+)
+WAVE_FILE_YEARS = range(1999, 2009)
+
 SCHEMAS: dict[str, T.StructType] = {
     "person_waves": PERSON_WAVES,
     "households": HOUSEHOLDS,

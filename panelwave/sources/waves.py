@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 YEAR_MARK = "$$"
 
@@ -79,3 +80,26 @@ def stack_waves(waves: Mapping[int, DataFrame], renames: Mapping[int, Mapping[st
     for nxt in projected[1:]:
         out = out.unionByName(nxt, allowMissingColumns=True)
     return out.select(*[F.col(c) if c in out.columns else F.lit(None).alias(c) for c in columns])
+
+
+def panel_name_in_wave(column: str, year: int) -> str:
+    """The panel name of a wave file's column: ``p04c06`` is ``p_c06`` and ``age04`` is ``age`` in 2004."""
+    mark = f"{year % 100:02d}"
+    if column[:1] in ("p", "h") and column[1:3] == mark:
+        return f"{column[0]}_{column[3:]}"
+    return column.removesuffix(mark)
+
+
+def merge_wave_files(waves: Mapping[int, DataFrame], schema: T.StructType) -> DataFrame:
+    """All rows of the wave files under the names and types of ``schema``; ``year`` is the wave.
+
+    Which column holds a variable follows from each file's own schema, so the
+    files may differ in names, types and order.  A variable that a file lacks
+    is null there.  Each file is read on its own and nothing is shuffled.
+    """
+    merged = None
+    for year, wave in sorted(waves.items()):
+        found = {panel_name_in_wave(c, year): F.col(f"`{c}`") for c in wave.columns} | {"year": F.lit(year)}
+        rows = wave.select(*[found.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+        merged = rows if merged is None else merged.union(rows)
+    return merged

@@ -15,6 +15,7 @@ import pytest
 from panelwave.session import build_session
 
 TABLES = ["person_waves", "households", "corrections", "deliveries", "wave_variables", "code_labels"]
+TABLES += [f"wave_{year}" for year in range(1999, 2009)]
 
 
 def data_dir(name: str) -> str:

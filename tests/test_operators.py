@@ -14,6 +14,7 @@ from panelwave.functions.recode import classify, harmonize_item, median_split, s
 from panelwave.operators.columns import all_of, drop_columns, ends_with, matches, patch_cells, resolve, select_columns, starts_with
 from panelwave.operators.describe import histogram
 from panelwave.operators.panel import apply_corrections, build_histories, latest_per_key
+from panelwave.operators.quantiles import order_statistics
 from panelwave.operators.sampling import hash_order_key, stratified_split
 
 T0 = dt.datetime(2020, 1, 1)
@@ -186,3 +187,12 @@ def test_column_selectors_and_cell_patches(spark):
     got = [(r["idpers"], r["year"], r["SEX04"], r["ownkid04"]) for r in patched.orderBy("idpers", "year").collect()]
     # The unknown age of the last row leaves it unpatched.
     assert got == [(63186101, 2004, 1, 0), (63186102, 2004, 1, 1), (63186102, 2005, 1, 0)]
+
+
+@pytest.mark.parametrize("odd", [[], [math.inf], [-math.inf, math.nan], [math.inf, math.inf, -math.inf, math.nan, math.nan]])
+def test_order_statistics_with_infinite_values_and_nan(spark, odd):
+    values = [3.0, -1.5, 1e300, 0.0, 7.25, -1e-300, *odd]
+    frame = spark.createDataFrame([(v,) for v in values], "v double")
+    found = order_statistics(frame, "v", {(): range(len(values))})
+    expected = sorted(values, key=lambda v: (math.isnan(v), v))
+    assert [repr(found[(), k]) for k in range(len(values))] == [repr(v) for v in expected]
