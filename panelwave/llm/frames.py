@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,12 +48,17 @@ def map_arrow(
 
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a row number, stored, and the number's column name.
+    """``docs`` with a number for each row, and the number's column name.
 
     It serves to carry decisions back to the rows, also where ``doc_id`` is
-    null or repeated.  How a table is split when it is read depends on the
-    cores there are at that moment, and the numbers on the split, so they are
-    given once and stored with their rows.
+    null or repeated.  A row of stored files is known by its file and its place
+    there, however the files are split when they are read.  Other rows are
+    numbered once and stored with their numbers.
     """
     name = free_name(docs, "row_number")
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.withColumn(name, F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row"))), name
+    except AnalysisException:
+        pass
     return materialize(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name

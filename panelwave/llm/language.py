@@ -67,22 +67,27 @@ class LanguageModel:
 
 
 def fit_languages(texts: list[str], labels: list[str], landmarks_per_language: int = LANDMARKS_PER_LANGUAGE) -> LanguageModel:
-    """Fit the one-versus-rest kernel ridge regressions on one window of each text."""
+    """Fit the one-versus-rest kernel ridge regressions on all windows of the texts; every text counts alike."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), np.float32))
-    chosen = [w[len(w) // 2] for w in map(windows, texts)]
-    owner = np.array([languages.index(x) for x in labels])
-    landmarks = presence([chosen[k] for c in range(len(languages)) for k in np.flatnonzero(owner == c)[:landmarks_per_language]])
+    parts = [windows(t) for t in texts]
+    sizes = np.array([len(p) for p in parts])
+    flat = [w for p in parts for w in p]
+    text_owner = np.array([languages.index(x) for x in labels])
+    owner, share = np.repeat(text_owner, sizes), np.repeat(1 / sizes, sizes)
+    own = [np.flatnonzero(owner == c) for c in range(len(languages))]
+    spread = [k[np.unique(np.linspace(0, len(k) - 1, landmarks_per_language).astype(int))] for k in own]
+    landmarks = presence([flat[k] for k in np.concatenate(spread)])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     good = values > 1e-6 * values[-1]
     root = vectors[:, good] / np.sqrt(values[good])
     mapped = np.concatenate(
-        [presence(chosen[k : k + WINDOWS_AT_ONCE]) @ landmarks.T @ root for k in range(0, len(chosen), WINDOWS_AT_ONCE)]
+        [presence(flat[k : k + WINDOWS_AT_ONCE]) @ landmarks.T @ root for k in range(0, len(flat), WINDOWS_AT_ONCE)]
     )
     target = np.eye(len(languages))[owner]
-    weight = len(owner) / np.bincount(owner)[owner][:, None] / len(languages)  # every language counts alike
-    inner = mapped.T @ (mapped * weight) + RIDGE * len(owner) / len(mapped.T) * np.eye(mapped.shape[1])
+    weight = (share * len(texts) / np.bincount(text_owner)[owner] / len(languages))[:, None]  # every language counts alike
+    inner = mapped.T @ (mapped * weight) + RIDGE * len(texts) / len(mapped.T) * np.eye(mapped.shape[1])
     fitted = np.linalg.solve(inner, mapped.T @ (target * weight))
     return LanguageModel(languages, (landmarks.T @ (root @ fitted)).astype(np.float32))
 

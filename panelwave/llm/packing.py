@@ -35,7 +35,7 @@ WORD_CACHE = 250_000  # words a Python worker remembers, about 60 MB
 TEXTS_AT_ONCE = 200
 PIECES_PER_RANKING = 10_000
 
-_PUNCTUATION_RUN = re.compile(r"[^\w\s][.,]\s")
+_PUNCTUATION_RUN = re.compile(r"(?:[^\w\s]|_)[.,]\s")
 
 
 class WordEncoder:
@@ -49,6 +49,9 @@ class WordEncoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer, models, normalizers
 
+        self._whole = Tokenizer.from_str(definition)
+        special = [re.escape(t["content"]) for t in json.loads(definition)["added_tokens"]]
+        self._special = re.compile("|".join(special) or r"(?!)", re.IGNORECASE)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.normalizer = normalizers.Sequence([])
         model = json.loads(definition)["model"]
@@ -89,11 +92,15 @@ class WordEncoder:
         """The ids of each text; new words are looked up for all texts at once."""
         if len(self._known) > WORD_CACHE:
             self._known.clear()
-        split = [self.words(text) for text in texts]
+        # special tokens are told from other spellings before case is folded, so texts with either are encoded whole
+        split = [[] if self._special.search(text) else self.words(text) for text in texts]
         known = self._known
         self._learn([w for w in set().union(*split) if w not in known])
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
+        for text, words in zip(texts, split, strict=True):
+            if words:
+                yield b"".join(map(known.__getitem__, words))
+            else:
+                yield np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def _encoder(definition: str) -> WordEncoder:

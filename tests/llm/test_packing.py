@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -31,6 +32,16 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:80]
 
 
+def test_ids_of_random_texts_with_marks_and_special_tokens(tokenizer):
+    with open(FILE, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    draw = random.Random(8)
+    parts = ["see", "_this_", "_", "__", ".", ",", ". ", ", ", " ", "  ", "\n", "\t", "\u00a0", "my_var_", "It's", "!", "(", "<|ENDOFTEXT|>", "<|endoftext|>", "É", "漢", "7", "x2"]
+    texts = ["see _this_. Then", "call my_var_, then", *["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(5_000)]]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_every_id_lies_in_one_place(spark, tokenizer):
     texts = odd_texts() + [words(k, 3 * k) for k in range(400)]
     pieces = pack_documents(frame(spark, texts), FILE, sequence_tokens=256).collect()
