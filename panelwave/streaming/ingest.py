@@ -6,9 +6,9 @@ panel, split into parts by wave year:
 * :func:`upsert_deliveries` walks the delivery manifest in ``delivered_at``
   order (ties by ``delivery_id``) and merges each delivery's rows;
 * :func:`ingest_stream` reads the files of ``person_waves`` as a Structured
-  Streaming source and merges each micro-batch in ``foreachBatch``.  A file
-  that was replaced counts as new: the whole table is then read again, which
-  is safe, as the latest delivery wins whatever was merged before.
+  Streaming source and merges each micro-batch in ``foreachBatch``.  A file that
+  was replaced or removed makes the stored panel stale: the whole table is
+  then read again into an empty store.
 
 A merge reads only the years the source touches, keeps the latest delivered
 row per person-year (later ``delivered_at`` wins, ties by higher
@@ -126,18 +126,18 @@ def stream_person_waves(spark: SparkSession, path: str, max_files: int = 64) ->
 
 
 def input_generation(spark: SparkSession, path: str, state_path: str) -> int:
-    """How often files that were read before have been replaced; to be asked once before each run.
+    """How often files that were read before have been replaced or removed; to be asked once before each run.
 
-    A stream remembers files by name only, so a new generation needs progress of its own.
+    A stream remembers files by name only, and what was stored may hold rows
+    that are gone, so a new generation needs progress and stores of its own.
     """
     now = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
     runs = completed_folders(spark, f"{state_path}/_inputs/*")
     generation = int(runs[-1].rsplit("/", 1)[1].split("-")[0]) if runs else 0
     if runs:
         before = spark.read.parquet(runs[-1]).toDF("path", "old_time", "old_length")
-        generation += not before.join(now, "path").filter(
-            (F.col("old_time") != F.col("modificationTime")) | (F.col("old_length") != F.col("length"))
-        ).isEmpty()
+        same = F.col("old_time").eqNullSafe(F.col("modificationTime")) & F.col("old_length").eqNullSafe(F.col("length"))
+        generation += not before.join(now, "path", "left").filter(~same).isEmpty()
     now.write.parquet(f"{state_path}/_inputs/{generation:06d}-{len(runs):06d}")
     return generation
 
@@ -162,8 +162,8 @@ def run_stream(
 
 def ingest_stream(spark: SparkSession, path: str, store_path: str) -> DataFrame:
     """Bring the stored current panel up to date with the ``person_waves`` table at ``path``."""
-    store = panel_store(spark, store_path)
     generation = input_generation(spark, path, store_path)
+    store = panel_store(spark, f"{store_path}/panel/{generation}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_source(store, f"batch-{generation}-{batch_id}", batch)

@@ -2,131 +2,137 @@
 
 A late or re-sent row can change a person's whole history (filled child
 counts, first-child flag, event time), so the profile cannot be updated by
-adding the new rows alone.  Each micro-batch therefore
-
-1. merges its rows into the stored current panel (see :mod:`.ingest`);
-2. takes the persons the batch touched, rebuilds exactly their histories
-   from the stored panel and the corrections, and
-3. writes their *contributions*: per person and profile cell, the row count,
-   the outcome sum and the outcome count, tagged with a growing number, plus a
-   zero row per touched person so that a person who leaves the profile
-   also replaces their older contributions.
-
-Persons whose corrections changed since the last run are rebuilt the same way.
-
-The profile is the sum over the newest contribution of every person.  The
-contribution store is append-only and committed per batch, so a restart
-recomputes an unfinished batch from the stored panel and never counts a
-person twice.
+adding the new rows alone.  Spark's state store therefore keeps the current
+answers and corrections of every person (see :mod:`.person_state`).  Each
+micro-batch
+
+1. gets from it those persons whom its rows change, as they were and as they
+   are now, and reads nobody else;
+2. builds both histories with the same operators as the batch query; and
+3. stores by how much each cell of the profile changes, a few hundred rows.
+
+The profile is the sum of these changes.  Changed corrections reach the
+persons as a second stream.  A batch that is repeated after a stop starts from
+the same state and counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelwave.functions.recode import decode_labels, sentinel_to_null
 from panelwave.operators.panel import apply_corrections, build_histories
 from panelwave.plans import codebook as cb
-from panelwave.streaming.ingest import input_generation, merge_source, panel_store, run_stream, stream_person_waves
-from panelwave.streaming.store import VersionedStore, completed_folders
-
-CONTRIBUTION_SCHEMA = T.StructType(
-    [
-        T.StructField("idpers", T.LongType()),
-        T.StructField("years_since_first_child", T.IntegerType()),
-        T.StructField("sex_fct", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("sum_y", T.DoubleType()),
-        T.StructField("cnt_y", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
+from panelwave.session import materialize, ship_by_value
+from panelwave.sources.tables import PERSON_WAVES
+from panelwave.streaming import person_state
+from panelwave.streaming.ingest import input_generation, run_stream, stream_person_waves
+from panelwave.streaming.store import completed_folders
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+#: The profile needs no column after the outcome, and ties between deliveries are settled in this order.
+ANSWERED = [c for c in PERSON_WAVES.fieldNames() if c not in ("idpers", "year")]
+ANSWERED = ANSWERED[: ANSWERED.index("p_f54") + 1]
+ANSWER = T.StructType(
+    [T.StructField("year", T.IntegerType()), T.StructField("delivered", T.LongType()), T.StructField("delivery_id", T.LongType())]
+    + [PERSON_WAVES[c] for c in ANSWERED]
 )
+FIX = "entered_at long, correction_id long, year int, age int, variable string, new_value int"
+PERSON_FIXES = f"idpers long, fixes array<struct<{FIX.replace(' ', ':').replace(',:', ', ')}>>, noted_at long"
+CHANGES = "years_since_first_child int, sex_fct string, n long, sum_y long, cnt_y long"
+
+
+def micros(moment: str) -> Column:
+    return F.unix_micros(F.col(moment).cast("timestamp"))
 
 
-def person_contributions(panel_rows: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Per person and event-study cell: rows, happiness sum and answer count."""
-    corrected = apply_corrections(panel_rows, corrections, cb.CORRECTABLE)
-    hist = build_histories(corrected, "idpers", "year", cb.MIN_OBSERVATIONS)
+def profile_changes(persons: DataFrame) -> DataFrame:
+    """By how much the profile's cells change if persons with ``sign`` -1 leave it and those with 1 enter."""
+    who = F.struct("idpers", "sign").alias("idpers")
+    answers = persons.select(who, F.inline("answers"))
+    fixes = persons.select(who, F.inline("fixes"))
+    hist = build_histories(apply_corrections(answers, fixes, cb.CORRECTABLE), "idpers", "year", cb.MIN_OBSERVATIONS)
     rows = hist.select(
-        "idpers",
         "years_since_first_child",
         decode_labels(F.col("sex"), cb.SEX_LABELS).alias("sex_fct"),
+        F.col("idpers.sign").alias("sign"),
         sentinel_to_null(F.col("p_f54")).alias("y"),
     ).filter(F.col("sex_fct") != F.lit("other"))
-    return rows.groupBy("idpers", "years_since_first_child", "sex_fct").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("y").cast("double")).alias("sum_y"), F.count("y").alias("cnt_y")
+    return rows.groupBy("years_since_first_child", "sex_fct").agg(
+        F.sum("sign").cast("long").alias("n"),
+        F.coalesce(F.sum(F.col("sign") * F.col("y")), F.lit(0)).cast("long").alias("sum_y"),
+        F.coalesce(F.sum(F.when(F.col("y").isNotNull(), F.col("sign"))), F.lit(0)).cast("long").alias("cnt_y"),
     )
 
 
-def profile_from_contributions(contributions: DataFrame) -> DataFrame:
-    """The event-study profile from the newest contribution of every person."""
-    newest = F.max("batch_id").over(Window.partitionBy("idpers"))
-    current = contributions.withColumn("_newest", newest).filter(
-        (F.col("batch_id") == F.col("_newest")) & (F.col("n") > 0)
-    )
-    return current.groupBy("years_since_first_child", "sex_fct").agg(
-        F.sum("n").cast("long").alias("n"),
-        (F.sum("sum_y") / F.sum("cnt_y")).alias("mean_hpyprtnr"),
-        F.sum("cnt_y").cast("long").alias("n_non_missing_hpyprtnr"),
-    ).select(
+def profile_from_changes(changes: DataFrame) -> DataFrame:
+    """The event-study profile from all changes so far."""
+    cells = changes.groupBy("years_since_first_child", "sex_fct").agg(*[F.sum(c).alias(c) for c in ("n", "sum_y", "cnt_y")])
+    return cells.filter("n > 0").select(
         "years_since_first_child",
         "sex_fct",
         "n",
-        F.when(F.col("n_non_missing_hpyprtnr") > 0, F.col("mean_hpyprtnr")).alias("mean_hpyprtnr"),
-        "n_non_missing_hpyprtnr",
+        F.when(F.col("cnt_y") > 0, F.col("sum_y") / F.col("cnt_y")).alias("mean_hpyprtnr"),
+        F.col("cnt_y").alias("n_non_missing_hpyprtnr"),
     )
 
 
-def changed_corrections(spark: SparkSession, corrections: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, str]:
-    """The persons whose corrections differ from those of the last run, the present digests, and where to note them."""
-    digest = F.sum(F.xxhash64(*corrections.columns).cast("decimal(38,0)"))
-    now = corrections.groupBy("idpers").agg(digest.alias("digest"))
-    runs = completed_folders(spark, f"{folder}/*")
-    path = f"{folder}/{len(runs):06d}"
-    if not runs:  # noted before anything is built on them, so that a stopped first run finds them
-        now.write.parquet(path)
-        return now.select("idpers").limit(0), now, ""
-    before = spark.read.parquet(runs[-1]).withColumnRenamed("digest", "old")
-    both = before.join(now, "idpers", "full")
-    return both.filter(~F.col("old").eqNullSafe(F.col("digest"))).select("idpers"), now, path
+def note_corrections(spark: SparkSession, corrections: DataFrame, folder: str) -> None:
+    """Add to ``folder`` all corrections of every person for whom they differ from those noted there last."""
+    entry = F.struct(micros("entered_at").alias("entered_at"), "correction_id", "year", "age", "variable", "new_value")
+    now = corrections.groupBy("idpers").agg(F.sort_array(F.collect_list(entry)).alias("fixes"))
+    if completed_folders(spark, f"{folder}/*"):
+        noted = spark.read.schema(PERSON_FIXES).option("recursiveFileLookup", True).parquet(folder)
+        before = noted.groupBy("idpers").agg(F.max_by("fixes", "noted_at").alias("old"))
+        none = F.array().cast(now.schema["fixes"].dataType)
+        now = (
+            now.join(before, "idpers", "full")
+            .select("idpers", F.coalesce("fixes", none).alias("fixes"), F.coalesce("old", none).alias("old"))
+            .filter("fixes != old")
+            .drop("old")
+        )
+    now.withColumn("noted_at", F.lit(time.time_ns() // 1000)).write.parquet(f"{folder}/{uuid.uuid4().hex}")
+
+
+def changed_persons(spark: SparkSession, path: str, fixes: str) -> DataFrame:
+    """The persons whom new rows at ``path`` or in the noted corrections change, before and after, as a stream."""
+    waves = stream_person_waves(spark, path).filter(F.col("year").between(cb.FIRST_WAVE, cb.LAST_WAVE))
+    answer = F.struct("year", micros("delivered_at").alias("delivered"), "delivery_id", *ANSWERED)
+    noted = spark.readStream.schema(PERSON_FIXES).option("recursiveFileLookup", True).parquet(fixes)
+    news = waves.select("idpers", answer.alias("answer")).unionByName(noted, allowMissingColumns=True)
+    held = T.ArrayType(ANSWER), noted.schema["fixes"].dataType
+    known = T.StructType().add("answers", held[0]).add("fixes", held[1]).add("noted_at", T.LongType())
+    found = T.StructType().add("idpers", T.LongType()).add("sign", T.IntegerType()).add("answers", held[0]).add("fixes", held[1])
+    ship_by_value(person_state.__name__)
+    return news.groupBy("idpers").transformWithState(person_state.PersonState(known), found, "Append", "None")
 
 
 def stream_event_study(spark: SparkSession, path: str, corrections: DataFrame, state_path: str) -> DataFrame:
-    """Read what is new in the ``person_waves`` table at ``path`` and return the current profile."""
-    panel = panel_store(spark, f"{state_path}/panel")
-    contrib = VersionedStore(spark, f"{state_path}/contributions", CONTRIBUTION_SCHEMA, "batch_id", append_only=True)
+    """Read what is new in the ``person_waves`` table at ``path`` and return the current profile.
+
+    If files that were read before have been replaced or removed, the profile is built afresh.
+    """
     generation = input_generation(spark, path, state_path)
-    changed, digests, note = changed_corrections(spark, corrections, f"{state_path}/_corrections")
-
-    def rebuild(source_id: str, touched: DataFrame) -> None:
-        number = contrib.next_sequence()
-        rows = panel.read().join(touched, "idpers", "left_semi")
-        fixes = corrections.join(touched, "idpers", "left_semi")
-        cells = person_contributions(rows, fixes)
-        zeros = touched.select(
-            "idpers",
-            F.lit(None).cast("int").alias("years_since_first_child"),
-            F.lit(None).cast("string").alias("sex_fct"),
-            F.lit(0).cast("long").alias("n"),
-            F.lit(0.0).alias("sum_y"),
-            F.lit(0).cast("long").alias("cnt_y"),
-        )
-        out = cells.unionByName(zeros).withColumn("batch_id", F.lit(number).cast("long"))
-        contrib.commit(source_id, out, [str(number)])
+    note_corrections(spark, corrections, f"{state_path}/_corrections")
+    folder = f"{state_path}/changes/{generation}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        source_id = f"batch-{generation}-{batch_id}"
-        if source_id in contrib.merged_sources():
-            return
-        batch = batch.persist()
-        merge_source(panel, source_id, batch)
-        rebuild(source_id, batch.filter(F.col("year").between(cb.FIRST_WAVE, cb.LAST_WAVE)).select("idpers").distinct())
-        batch.unpersist()
-
-    run_stream(stream_person_waves(spark, path), f"{state_path}/_stream/{generation}", handle)
-    if note and not changed.isEmpty():
-        rebuild(f"corrections-{note.rsplit('/', 1)[1]}", changed)
-        digests.write.parquet(note)
-    return profile_from_contributions(contrib.read())
+        persons = materialize(batch, "changed-persons")
+        profile_changes(persons).write.parquet(f"{folder}/{batch_id}/{uuid.uuid4().hex}")
+
+    provider = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        run_stream(changed_persons(spark, path, f"{state_path}/_corrections"), f"{state_path}/_stream/{generation}", handle)
+    finally:
+        spark.conf.set(STATE_STORE, provider)
+    once = {run.rsplit("/", 2)[1]: run for run in completed_folders(spark, f"{folder}/*/*")}
+    changes = spark.read.schema(CHANGES).parquet(*once.values()) if once else spark.createDataFrame([], CHANGES)
+    return profile_from_changes(changes)

@@ -39,17 +39,14 @@ class VersionedStore:
     """Table stored as committed versions of parts (see the module notes).
 
     ``part_column`` names the column whose values split the table into
-    parts.  With ``append_only`` every committed version of a part stays
-    current (a log of contributions); otherwise the newest version of each
-    part replaces the older ones.
+    parts.  The newest version of each part replaces the older ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_column: str, append_only: bool = False):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_column: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.part_column = part_column
-        self.append_only = append_only
         self._entries: list[tuple] | None = None
 
     @property
@@ -79,8 +76,6 @@ class VersionedStore:
     def current_versions(self) -> list[tuple[str, str]]:
         """``(part, version)`` folders that make up the current table."""
         entries = [r for r in self.log() if r["part"] is not None]
-        if self.append_only:
-            return sorted({(r["part"], r["version"]) for r in entries})
         newest: dict[str, tuple[int, str]] = {}
         for r in entries:
             if r["part"] not in newest or r["seq"] > newest[r["part"]][0]:

@@ -12,12 +12,15 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelwave.plans import panel_queries, profile_queries, stream_queries
 from panelwave.plans.study import reset_studies
 from panelwave.sources.tables import PERSON_WAVES, read_table
 from panelwave.streaming.ingest import ingest_stream, upsert_deliveries
+from panelwave.streaming.person_state import PersonState
 from panelwave.streaming.profile import stream_event_study
 from tests.conftest import canonical, data_dir
 
@@ -100,7 +103,7 @@ def test_delivery_merge_picks_up_deliveries_that_arrive_later(spark):
 
 
 def test_stream_queries_follow_a_table_as_it_changes(spark):
-    """Several part files, later files, a replaced file and a later correction all reach the answers."""
+    """Several part files, later, replaced and removed files and changed corrections all reach the answers."""
     source, base = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-table-")
     table = os.path.join(base, "person_waves.parquet")
     os.makedirs(table)
@@ -126,3 +129,53 @@ def test_stream_queries_follow_a_table_as_it_changes(spark):
     write_arrival(second.filter("idpers % 2 = 1"), os.path.join(table, "part-1.parquet"))
     pq.write_table(corrections.toArrow(), fixed)
     check()
+
+    # fewer persons and other answers under an old name, and one file less
+    changed = first.filter("idpers % 3 = 0").withColumn("p_f54", F.when(F.col("p_f54") > 4, 1).otherwise(F.col("p_f54")))
+    write_arrival(changed, os.path.join(table, "part-2.parquet"))
+    pq.write_table(corrections.filter("correction_id % 3 > 0").toArrow(), fixed)
+    check()
+    os.rename(os.path.join(table, "part-0.parquet"), os.path.join(base, "removed.parquet"))
+    check()
+
+
+class Remembered:
+    """One person's state, as a handle gives it."""
+
+    value = None
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_a_person_returns_only_when_something_changed():
+    schema = "answers array<struct<year int, delivery int, y int>>, fixes array<struct<variable string, value int>>, noted_at long"
+    person = PersonState(T.StructType.fromDDL(schema))
+    person.init(Remembered())
+
+    def told(*rows):
+        named = [
+            Row(
+                answer=a and dict(zip(("year", "delivery", "y"), a)),
+                fixes=None if f is None else [dict(zip(("variable", "value"), x)) for x in f],
+                noted_at=at,
+            )
+            for a, f, at in rows
+        ]
+        found = person.handleInputRows((7,), iter(named), None)
+        return [(r.sign, *[[tuple(x.values()) for x in held] for held in (r.answers, r.fixes)]) for r in found]
+
+    # wave, delivery, answer
+    first, resent = (2001, 1, None), (2001, 1, 5)
+    assert told((first, None, None), (first, None, None)) == [(1, [first], [])]
+    assert told((first, None, None)) == []
+    assert told((resent, None, None), (first, None, None)) == [(-1, [first], []), (1, [resent], [])]
+    assert told(((2001, 0, 9), None, None)) == []
+    assert told((None, [("sex", 1)], 3), (None, [("sex", 2)], 2)) == [(-1, [resent], []), (1, [resent], [("sex", 1)])]
+    assert told((None, [], 4)) == [(-1, [resent], [("sex", 1)]), (1, [resent], [])]
