@@ -3,8 +3,8 @@
 Documents are ordered by a hash of their text, so copies stay together.  A
 sample in which a document's chance grows with its size gives the splitters:
 its plain quantiles are quantiles of the bytes.  The ranges between splitters
-are what tasks work on; a range with too many bytes (one text with very many
-copies) is subdivided by document.  Running sums over the ranges then place
+are what tasks work on; a range with too many bytes is subdivided by text, and
+a text whose copies alone fill a range by document.  Running sums then place
 every document at its byte position, and shards are equal slices of that line.
 """
 
@@ -71,15 +71,18 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     heavy = {a for a, b in zip(quantiles, quantiles[1:], strict=False) if a == b}
     splitters = sorted({*quantiles, *(k + 1 for k in heavy if k < (1 << 63) - 1)})
 
-    placed = rows.withColumn("range", _range_of(F.col("key"), splitters))
+    # Fewer texts than ranges can be larger than a range.
+    by_text = rows.groupBy("key").agg(F.sum("size").alias("size")).filter(F.col("size") > F.lit(total / ranges))
+    large = sorted(r["key"] for r in by_text.select("key").collect())
+    found = F.get(_constants(large), _range_of(F.col("key"), large) - 1) if large else F.lit(None)
+
+    placed = rows.withColumn("range", _range_of(F.col("key"), splitters)).withColumn("divided", found.eqNullSafe(F.col("key")))
     sizes = {r["range"]: r["size"] for r in placed.groupBy("range").agg(F.sum("size").alias("size")).collect()}
     pieces = [1 + 2 * sizes.get(k, 0) * ranges // total // 3 for k in range(len(splitters) + 1)]
     first = _running(pieces)
     split = F.get(_constants(pieces), F.col("range"))
-    placed = placed.withColumn("divided", split > 1).withColumn(
-        "piece",
-        F.get(_constants(first), F.col("range")) + F.pmod(F.xxhash64("doc_id"), split),
-    )
+    member = F.when(F.col("divided"), F.xxhash64("doc_id")).otherwise(F.xxhash64("key"))
+    placed = placed.withColumn("piece", F.get(_constants(first), F.col("range")) + F.pmod(member, split))
     held = {r["piece"]: r["size"] for r in placed.groupBy("piece").agg(F.sum("size").alias("size")).collect()}
     starts = _running([held.get(k, 0) for k in range(sum(pieces))])
     start = F.get(_constants(starts), F.col("piece").cast("int"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import zlib
 
-from panelwave.llm.sharding import shard_by_bytes
+from panelwave.llm.sharding import RANGES_PER_SHARD, shard_by_bytes
 from tests.llm.rows import frame, odd_texts, words
 
 
@@ -34,3 +34,15 @@ def test_empty_and_repeated_rows(spark):
     assert shard_by_bytes(frame(spark, ["a"]).limit(0), 4).count() == 0
     same = spark.createDataFrame([(None, None)] * 9, "doc_id long, text string")
     assert sorted(r["slot"] for r in shard_by_bytes(same, 1).collect()) == list(range(9))
+
+
+def test_only_texts_larger_than_a_range_are_split(spark):
+    texts = odd_texts() + [words(k // 3, 30 + k // 3 % 90) for k in range(900)] + [words(7, 400)] * 300
+    shards, held = 6, {}
+    total = sum(len((t or "").encode()) + 8 for t in texts)
+    for r in shard_by_bytes(frame(spark, texts), shards).collect():
+        size, found = held.get(texts[r["doc_id"]] or "", (0, set()))
+        held[texts[r["doc_id"]] or ""] = size + r["size"], found | {r["shard"]}
+    limit = total / (shards * RANGES_PER_SHARD)
+    assert max(len(found) for size, found in held.values() if size > limit) > 1
+    assert {len(found) for size, found in held.values() if size <= limit} == {1}
