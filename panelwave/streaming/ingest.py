@@ -3,24 +3,25 @@
 Both paths merge one source at a time into a :class:`VersionedStore` of the
 panel, split into parts by wave year:
 
-* :func:`upsert_deliveries` walks the delivery manifest in ``delivered_at``
-  order (ties by ``delivery_id``) and merges each delivery's rows;
+* :func:`upsert_deliveries` writes the rows of all new deliveries in one pass,
+  each delivery apart, and then merges one delivery after the other in
+  ``delivered_at`` order (ties by ``delivery_id``);
 * :func:`ingest_stream` reads the files of ``person_waves`` as a Structured
   Streaming source and merges each micro-batch in ``foreachBatch``.  A file that
   was replaced or removed makes the stored panel stale: the whole table is
   then read again into an empty store.
 
-A merge reads only the years the source touches, keeps the latest delivered
-row per person-year (later ``delivered_at`` wins, ties by higher
-``delivery_id``; exact repeats collapse), and commits those years.  Rows
-arriving years late simply land in their year's part: lateness drops
-nothing.  Sources already in the store's log are skipped, and the stream's
+A merge adds the source's rows to the years they belong to, and every run ends
+by settling the years that have grown: the latest delivered row per
+person-year stays (later ``delivered_at`` wins, ties by higher ``delivery_id``;
+exact repeats collapse).  So a run rewrites a year at most once, however many
+of its sources touch it.  Rows arriving years late simply land in their
+year's part: lateness drops nothing.  Sources already in the store's log are skipped, and the stream's
 own checkpoint keeps its offsets, so a restart resumes without duplicates.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -41,7 +42,7 @@ def panel_store(spark: SparkSession, path: str) -> VersionedStore:
 
 
 def merge_source(store: VersionedStore, source_id: str, rows: DataFrame) -> list[int]:
-    """Merge one source's rows into the panel store; returns the years it touched.
+    """Add one source's rows to the panel store; returns the years it touched, which :func:`settle` brings up to date.
 
     Does nothing (and returns an empty list) if the source was merged before.
     """
@@ -49,35 +50,19 @@ def merge_source(store: VersionedStore, source_id: str, rows: DataFrame) -> list
         return []
     rows = rows.filter(F.col("year").between(cb.FIRST_WAVE, cb.LAST_WAVE)).select(*PERSON_WAVES.fieldNames())
     years = sorted(r["year"] for r in rows.select("year").distinct().collect())
-    if not years:
-        store.commit(source_id, rows, [])
-        return []
-    existing = store.read_parts([str(y) for y in years])
-    merged = latest_per_key(existing.unionByName(rows), PANEL_KEY, DELIVERY_ORDER)
-    store.commit(source_id, merged, [str(y) for y in years])
+    store.commit(source_id, rows, [str(y) for y in years], adds=True)
     return years
 
 
-def staged_by_delivery(spark: SparkSession, person_waves: DataFrame, folder: str, delivery_ids: list[int]) -> DataFrame:
-    """``person_waves`` stored once, partitioned by ``delivery_id``.
+def settle(store: VersionedStore) -> DataFrame:
+    """Leave only the latest row per person-year in the years that have grown, and return the panel.
 
-    Merging deliveries one at a time would otherwise scan the whole table
-    once per delivery; after this single pass (no shuffle: every task writes
-    its rows into their delivery's folder) a merge reads only its own
-    delivery's files by partition pruning.  The staging is keyed by the
-    manifest's delivery ids: a restart over the same manifest reuses a
-    staging that completed before, while a manifest with new deliveries
-    stages afresh, so no later delivery is ever looked up in an older copy.
-    An unfinished staging is left aside and a fresh folder is written.
+    A run that stopped before this is settled by the next one.
     """
-    fingerprint = hashlib.sha1(",".join(str(d) for d in sorted(delivery_ids, key=str)).encode()).hexdigest()[:20]
-    done = completed_folders(spark, f"{folder}/{fingerprint}/run-*")
-    if done:
-        path = done[0]
-    else:
-        path = f"{folder}/{fingerprint}/run-{uuid.uuid4().hex}"
-        person_waves.write.partitionBy("delivery_id").parquet(path)
-    return spark.read.schema(PERSON_WAVES).parquet(path)
+    if grown := store.grown_parts():
+        latest = latest_per_key(store.read_parts(grown), PANEL_KEY, DELIVERY_ORDER)
+        store.commit(f"settled-{store.next_sequence()}", latest, grown)
+    return store.read()
 
 
 def upsert_deliveries(
@@ -97,25 +82,21 @@ def upsert_deliveries(
     """
     store = panel_store(spark, store_path)
     done = store.merged_sources()
-    listed = deliveries.select("delivery_id", "delivered_at")
-    found = person_waves.groupBy("delivery_id").agg(F.min("delivered_at").alias("delivered_at"))
-    unlisted = found.join(listed, "delivery_id", "left_anti")
-    manifest = listed.unionByName(unlisted).orderBy("delivered_at", "delivery_id").collect()
-    if all(f"delivery-{entry['delivery_id']}" in done for entry in manifest):
-        return store.read().withColumn("merged_delivery_id", F.col("delivery_id"))
-    person_waves = staged_by_delivery(
-        spark, person_waves, f"{store_path}/_staged", [entry["delivery_id"] for entry in manifest]
-    )
-    merged_now = 0
-    for entry in manifest:
-        source_id = f"delivery-{entry['delivery_id']}"
-        if source_id in done:
-            continue
-        if stop_after is not None and merged_now >= stop_after:
-            break
-        merge_source(store, source_id, person_waves.filter(F.col("delivery_id").eqNullSafe(F.lit(entry["delivery_id"]))))
-        merged_now += 1
-    return store.read().withColumn("merged_delivery_id", F.col("delivery_id"))
+    wave = F.when(F.col("year").between(cb.FIRST_WAVE, cb.LAST_WAVE), F.col("year"))
+    found = person_waves.groupBy("delivery_id").agg(F.min("delivered_at").alias("delivered_at"), F.collect_set(wave).alias("years"))
+    years = {r["delivery_id"]: (r["delivered_at"], sorted(r["years"])) for r in found.collect()}
+    manifest = {r["delivery_id"]: r["delivered_at"] for r in deliveries.select("delivery_id", "delivered_at").collect()}
+    manifest = {delivery: at for delivery, (at, _) in years.items()} | manifest
+    order = sorted(manifest, key=lambda d: [(x is not None, x) for x in (manifest[d], d)])
+    new = [d for d in order if f"delivery-{d}" not in done][:stop_after]
+    if new:
+        run = uuid.uuid4().hex
+        wanted = F.coalesce(F.col("delivery_id").isin([d for d in new if d is not None]), F.lit(None in new))
+        delivery = F.coalesce(F.col("delivery_id").cast("string"), F.lit("None"))
+        store.write(person_waves.filter(wave.isNotNull() & wanted), F.concat(F.lit(f"{run}-"), delivery))
+        for d in new:
+            store.record(f"delivery-{d}", years[d][1] if d in years else [], f"{run}-{d}", adds=True)
+    return settle(store).withColumn("merged_delivery_id", F.col("delivery_id"))
 
 
 def stream_person_waves(spark: SparkSession, path: str, max_files: int = 64) -> DataFrame:
@@ -169,4 +150,4 @@ def ingest_stream(spark: SparkSession, path: str, store_path: str) -> DataFrame:
         merge_source(store, f"batch-{generation}-{batch_id}", batch)
 
     run_stream(stream_person_waves(spark, path), f"{store_path}/_stream/{generation}", handle)
-    return store.read()
+    return settle(store)

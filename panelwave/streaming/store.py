@@ -11,8 +11,9 @@ folders it made current.  Readers read only committed folders, so
 * a source already in the log is skipped, so reruns and restarts never apply
   a delivery or a batch twice.
 
-Only the parts a source touches are rewritten (a wave delivery touches one
-year), so a merge costs the size of those parts, not of the whole table.
+A commit either replaces its parts or adds rows to them.  Adding costs the
+size of the source alone; the parts that have grown in this way are settled
+together later, each into one new version (see :meth:`VersionedStore.grown_parts`).
 The log holds one small file per commit: metadata, never data rows.
 """
 
@@ -21,16 +22,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelwave.session import small_splits
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("source_id", T.StringType()),
         T.StructField("seq", T.LongType()),
         T.StructField("part", T.StringType()),
         T.StructField("version", T.StringType()),
+        T.StructField("adds", T.BooleanType()),
     ]
 )
 
@@ -39,7 +43,8 @@ class VersionedStore:
     """Table stored as committed versions of parts (see the module notes).
 
     ``part_column`` names the column whose values split the table into
-    parts.  The newest version of each part replaces the older ones.
+    parts.  A part consists of its last replacing version and of all that
+    were added since.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, part_column: str):
@@ -75,12 +80,19 @@ class VersionedStore:
 
     def current_versions(self) -> list[tuple[str, str]]:
         """``(part, version)`` folders that make up the current table."""
-        entries = [r for r in self.log() if r["part"] is not None]
-        newest: dict[str, tuple[int, str]] = {}
-        for r in entries:
-            if r["part"] not in newest or r["seq"] > newest[r["part"]][0]:
-                newest[r["part"]] = (r["seq"], r["version"])
-        return sorted((p, v) for p, (_, v) in newest.items())
+        return sorted((p, v) for p, versions in self._versions().items() for v in versions)
+
+    def _versions(self) -> dict[str, list[str]]:
+        held: dict[str, list[str]] = {}
+        for r in sorted(self.log(), key=lambda r: r["seq"]):
+            if r["part"] is not None:
+                held[r["part"]] = [*(held.get(r["part"], []) if r["adds"] else []), r["version"]]
+        return held
+
+    def grown_parts(self) -> list[str]:
+        """Parts that hold added rows."""
+        last = {(r["part"], r["version"]) for r in self.log() if r["adds"]}
+        return sorted(p for p, versions in self._versions().items() if (p, versions[-1]) in last)
 
     def _read_folders(self, folders: Sequence[tuple[str, str]]) -> DataFrame:
         read_schema = T.StructType(
@@ -108,13 +120,22 @@ class VersionedStore:
         """The number that the next commit gets."""
         return max([r["seq"] for r in self.log()], default=0) + 1
 
-    def commit(self, source_id: str, rows: DataFrame, parts: Sequence[str]) -> None:
-        """Write ``rows`` as the new version of ``parts`` and record the commit; without parts, the source alone."""
-        version = f"{uuid.uuid4().hex}"
-        out = rows.withColumn("part", F.col(self.part_column).cast("string")).withColumn("v", F.lit(version))
-        out.drop(self.part_column).write.mode("append").partitionBy("part", "v").parquet(self._data_path)
+    def commit(self, source_id: str, rows: DataFrame, parts: Sequence[str], adds: bool = False) -> None:
+        """Write ``rows`` as the new version of ``parts``, or add them, and record the commit; without parts, the source alone."""
+        version = uuid.uuid4().hex
+        self.write(rows, F.lit(version))
+        self.record(source_id, parts, version, adds)
+
+    def write(self, rows: DataFrame, version: Column) -> None:
+        """Write ``rows``, each below its ``version``, which counts once it is recorded."""
+        out = rows.withColumn("part", F.col(self.part_column).cast("string")).withColumn("v", version)
+        with small_splits(rows.sparkSession):
+            out.drop(self.part_column).write.mode("append").partitionBy("part", "v").parquet(self._data_path)
+
+    def record(self, source_id: str, parts: Sequence[str], version: str, adds: bool = False) -> None:
+        """Commit what was written as ``version`` of ``parts``."""
         seq = self.next_sequence()
-        entries = [(source_id, seq, str(p), version) for p in parts] or [(source_id, seq, None, version)]
+        entries = [(source_id, seq, str(p), version, adds) for p in parts] or [(source_id, seq, None, version, adds)]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
         self.log().extend(dict(zip(LOG_SCHEMA.fieldNames(), e)) for e in entries)
 

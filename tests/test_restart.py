@@ -8,6 +8,7 @@ answers over all rows, with nothing counted twice.
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from panelwave.plans import panel_queries, profile_queries, stream_queries
 from panelwave.plans.study import reset_studies
 from panelwave.sources.tables import PERSON_WAVES, read_table
-from panelwave.streaming.ingest import ingest_stream, upsert_deliveries
+from panelwave.streaming.ingest import ingest_stream, merge_source, panel_store, upsert_deliveries
 from panelwave.streaming.person_state import PersonState
 from panelwave.streaming.profile import stream_event_study
 from tests.conftest import canonical, data_dir
@@ -179,3 +180,22 @@ def test_a_person_returns_only_when_something_changed():
     assert told(((2001, 0, 9), None, None)) == []
     assert told((None, [("sex", 1)], 3), (None, [("sex", 2)], 2)) == [(-1, [resent], []), (1, [resent], [("sex", 1)])]
     assert told((None, [], 4)) == [(-1, [resent], [("sex", 1)]), (1, [resent], [])]
+
+
+def test_deliveries_that_share_waves_rewrite_them_once(spark):
+    """However many deliveries touch a wave, a run stores it again only once, and settles what a stopped run left."""
+    day = datetime.datetime(2005, 1, 1)
+    rows = [(person, 2001 + person % 2, d, day + datetime.timedelta(d), d) for d in range(1, 5) for person in range(6)]
+    names = "idpers long, year int, delivery_id long, delivered_at timestamp_ntz, p_f54 int"
+    known = spark.createDataFrame(rows, names)
+    waves = known.select(*[F.col(f.name) if f.name in known.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in PERSON_WAVES])
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-restart-"), "store")
+    panel = upsert_deliveries(spark, waves, waves.select("delivery_id", "delivered_at").distinct(), folder)
+    assert sorted((r["idpers"], r["year"], r["p_f54"]) for r in panel.collect()) == [(p, 2001 + p % 2, 4) for p in range(6)]
+    store = panel_store(spark, folder)
+    assert sum(not r["adds"] for r in store.log()) == 2 and not store.grown_parts()
+
+    late = waves.filter("delivery_id = 4").withColumns({"delivered_at": F.lit(day + datetime.timedelta(9)).cast("timestamp_ntz"), "p_f54": F.lit(9)})
+    assert merge_source(store, "late", late) == [2001, 2002] and store.grown_parts() == ["2001", "2002"]
+    again = upsert_deliveries(spark, waves, waves.select("delivery_id", "delivered_at").distinct(), folder)
+    assert [r["p_f54"] for r in again.collect()] == [9] * 6
