@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+from pyarrow import parquet
+
+from panelwave import session
 from panelwave.operators.panel import build_histories
 from panelwave.plans import codebook as cb
 from panelwave.plans import profile_queries as pq
@@ -62,3 +65,13 @@ def test_panel_and_quarantine_account_for_every_key(spark):
     moved = moved.unionByName(rows.selectExpr(*["cast(null as int) as year" if c == "year" else c for c in rows.columns]))
     assert quarantined_rows(moved).count() == 80
     assert current_panel(moved).count() == rows.select("idpers", "year").distinct().count()
+
+
+def test_whole_rows_are_sorted_in_small_pieces(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "rows.parquet")
+    parquet.write_table(spark.range(4000, numPartitions=1).toArrow(), path, row_group_size=1000)
+    monkeypatch.setattr(session, "SMALL_SPLIT", 5000)
+    assert spark.read.parquet(path).rdd.getNumPartitions() == 1
+    with session.small_splits(spark):
+        assert spark.read.parquet(path).rdd.getNumPartitions() > 1
+    assert spark.read.parquet(path).rdd.getNumPartitions() == 1
