@@ -131,8 +131,7 @@ HISTORY_EXTRA = ["ownkid_new", "parenthood", "first_child", "years_since_first_c
 def panel_histories(spark: SparkSession, base_dir: str) -> DataFrame:
     """The person histories: corrected-panel columns plus the event columns."""
     study = study_for(spark, base_dir)
-    panel_cols = study.corrected_panel().columns
-    return study.histories(income=False).select(*panel_cols, *HISTORY_EXTRA)
+    return study.histories(income=False).select(*study.current_panel().columns, "n_corrected", *HISTORY_EXTRA)
 
 
 ANALYSIS_COLUMNS = (

@@ -10,7 +10,7 @@ from panelwave import session
 from panelwave.operators.panel import build_histories
 from panelwave.plans import codebook as cb
 from panelwave.plans import profile_queries as pq
-from panelwave.plans.study import corrected_panel, current_panel, quarantined_rows, study_for
+from panelwave.plans.study import PanelStudy, corrected_panel, current_panel, quarantined_rows, study_for
 from tests.conftest import data_dir
 
 
@@ -75,3 +75,9 @@ def test_whole_rows_are_sorted_in_small_pieces(spark, tmp_path, monkeypatch):
     with session.small_splits(spark):
         assert spark.read.parquet(path).rdd.getNumPartitions() > 1
     assert spark.read.parquet(path).rdd.getNumPartitions() == 1
+
+
+def test_histories_and_income_median_do_not_store_the_corrected_panel(spark):
+    study = PanelStudy(spark, data_dir("sf0.001"))
+    study.histories()
+    assert "current" in study._cache and "corrected" not in study._cache
