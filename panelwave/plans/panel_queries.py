@@ -29,6 +29,7 @@ from panelwave.operators.quantiles import exact_median
 from panelwave.operators.sketches import approx_distinct, approx_median
 from panelwave.plans import codebook as cb
 from panelwave.plans.study import DELIVERY_ORDER, PANEL_KEY, in_panel_years, study_for, wave_file_panel
+from panelwave.session import materialize, small_splits
 
 OLD_SLEEP_ITEM_WAVES = range(cb.SLEEP_OLD_ITEM_YEARS[0], cb.SLEEP_OLD_ITEM_YEARS[1] + 1)
 
@@ -277,7 +278,8 @@ def approx_persons_by_canton_year(spark: SparkSession, base_dir: str) -> DataFra
 def panel_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every answer a person-year ever had, and the time it was the current one."""
     rows = study_for(spark, base_dir).table("person_waves")
-    return row_versions(rows.filter(in_panel_years(rows)), PANEL_KEY, *DELIVERY_ORDER)
+    with small_splits(spark):
+        return materialize(row_versions(rows.filter(in_panel_years(rows)), PANEL_KEY, *DELIVERY_ORDER), "panel_versions")
 
 
 def merge_wave_files(spark: SparkSession, base_dir: str) -> DataFrame:
