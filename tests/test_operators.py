@@ -196,3 +196,12 @@ def test_order_statistics_with_infinite_values_and_nan(spark, odd):
     found = order_statistics(frame, "v", {(): range(len(values))})
     expected = sorted(values, key=lambda v: (math.isnan(v), v))
     assert [repr(found[(), k]) for k in range(len(values))] == [repr(v) for v in expected]
+
+
+def test_split_leaves_rows_where_they_are(spark):
+    rows = spark.range(0, 400, 1, 4).select("id", (F.col("id") % 7).alias("time"), F.spark_partition_id().alias("at"))
+    stratum = (F.col("id") % 3).cast("int")
+    split = stratified_split(rows, stratum, ["id", "time"], prefix_len=1)
+    assert split.filter(F.spark_partition_id() != F.col("at")).count() == 0
+    ranked = stratified_split(rows, stratum, ["id", "time"], prefix_len=1, number="place").drop("place")
+    assert sorted(map(tuple, split.select("id", "stratum", "split").collect())) == sorted(map(tuple, ranked.select("id", "stratum", "split").collect()))
