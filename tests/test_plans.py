@@ -8,6 +8,7 @@ from pyarrow import parquet
 
 from panelwave import session
 from panelwave.operators.panel import build_histories
+from panelwave.operators.quantiles import _bucket, _tagged, _Target
 from panelwave.plans import codebook as cb
 from panelwave.plans import profile_queries as pq
 from panelwave.plans.study import PanelStudy, corrected_panel, current_panel, quarantined_rows, study_for
@@ -81,3 +82,11 @@ def test_histories_and_income_median_do_not_store_the_corrected_panel(spark):
     study = PanelStudy(spark, data_dir("sf0.001"))
     study.histories()
     assert "current" in study._cache and "corrected" not in study._cache
+
+
+def test_quantile_search_does_not_multiply_rows(spark):
+    rows = spark.range(100).selectExpr("id % 2 as g", "cast(id as double) as _v")
+    targets = [_Target(i, (g,), 0, lo, lo + 20.0, 0, 0) for i, (g, lo) in enumerate([(0, 0.0), (0, 50.0), (1, 10.0)])]
+    found = _tagged(rows, targets, ["g"], _bucket(4))
+    assert "Generate" not in plan_text(found)
+    assert {r["tid"]: r["count"] for r in found.groupBy("t.tid").count().collect()} == {0: 11, 1: 11, 2: 10}
