@@ -22,6 +22,7 @@ from panelwave.operators.describe import (
 from panelwave.operators.smooth import loess_curve
 from panelwave.plans import codebook as cb
 from panelwave.plans.study import study_for
+from panelwave.session import materialize
 
 HAPPY, SATISFIED = "hpyprtnr_depvar", "lifesat_depvar"
 
@@ -194,7 +195,9 @@ def person_mean_happiness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def happiness_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Histogram of per-person mean happiness, every person counted once."""
-    return histogram(person_mean_happiness(spark, base_dir), "mean_hpyprtnr")
+    # Stored, since the histogram reads the means twice: for its edges and for its counts.
+    means = materialize(person_mean_happiness(spark, base_dir).select("mean_hpyprtnr"), "person_means")
+    return histogram(means, "mean_hpyprtnr")
 
 
 def support_summary(spark: SparkSession, base_dir: str) -> DataFrame:

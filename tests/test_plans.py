@@ -90,3 +90,7 @@ def test_quantile_search_does_not_multiply_rows(spark):
     found = _tagged(rows, targets, ["g"], _bucket(4))
     assert "Generate" not in plan_text(found)
     assert {r["tid"]: r["count"] for r in found.groupBy("t.tid").count().collect()} == {0: 11, 1: 11, 2: 10}
+
+
+def test_person_means_are_computed_once_for_their_histogram(spark):
+    assert "idpers" not in plan_text(pq.happiness_distribution(spark, data_dir("sf0.001")))
