@@ -99,11 +99,17 @@ def upsert_deliveries(
     return settle(store).withColumn("merged_delivery_id", F.col("delivery_id"))
 
 
-def stream_person_waves(spark: SparkSession, path: str, max_files: int = 64) -> DataFrame:
-    """The ``person_waves`` table at ``path``, one file or a folder of files, as a streaming DataFrame."""
+def stream_person_waves(spark: SparkSession, path: str, max_files: int | None = 64) -> DataFrame:
+    """The ``person_waves`` table at ``path``, one file or a folder of files, as a streaming DataFrame.
+
+    A batch holds at most ``max_files`` files, or all new ones if that is None.
+    """
     # as a pattern, since a plain path would have to be a folder
     pattern = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(PERSON_WAVES).option("maxFilesPerTrigger", max_files).parquet(pattern)
+    reader = spark.readStream.schema(PERSON_WAVES)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(pattern)
 
 
 def input_generation(spark: SparkSession, path: str, state_path: str) -> int:
@@ -128,10 +134,12 @@ def run_stream(
     checkpoint: str,
     handle_batch: Callable[[DataFrame, int], None],
     timeout_s: float | None = None,
+    mode: str = "append",
 ) -> None:
     """Process everything available in ``stream`` with ``handle_batch``, then stop."""
     query = (
         stream.writeStream.foreachBatch(handle_batch)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

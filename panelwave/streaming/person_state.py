@@ -1,4 +1,9 @@
-"""What a stream remembers of each person, kept in Spark's state store."""
+"""What a stream remembers of each person, one person at a time in Python.
+
+For streams that do more with a person than columns can express.  The
+event-study profile keeps the same facts in Spark columns (see
+:mod:`.profile`), since a Python call per person is slow for whole panels.
+"""
 
 from __future__ import annotations
 

@@ -22,7 +22,7 @@ from panelwave.plans.study import reset_studies
 from panelwave.sources.tables import PERSON_WAVES, read_table
 from panelwave.streaming.ingest import ingest_stream, merge_source, panel_store, upsert_deliveries
 from panelwave.streaming.person_state import PersonState
-from panelwave.streaming.profile import stream_event_study
+from panelwave.streaming.profile import ANSWERED, before_and_now, known_persons, stream_event_study
 from tests.conftest import canonical, data_dir
 
 
@@ -182,6 +182,31 @@ def test_a_person_returns_only_when_something_changed():
     assert told((None, [], 4)) == [(-1, [resent], [("sex", 1)]), (1, [resent], [])]
 
 
+def test_the_profile_tells_persons_before_a_batch_from_now(spark):
+    def answer(seen: int, year: int, delivered: int, y: int):
+        rest = [F.lit(y if c == "p_f54" else None).cast(PERSON_WAVES[c].dataType).alias(c) for c in ANSWERED]
+        order = [F.lit(v).alias(n) for n, v in (("year", year), ("delivered", delivered), ("delivery_id", 1))]
+        return F.struct(F.lit(seen).alias("seen"), F.struct(*order, *rest).alias("answer"))
+
+    def note(at: int, seen: int, *fixes: str):
+        return F.struct(F.lit(at).alias("noted_at"), F.lit(seen).alias("seen"), F.array(*map(F.lit, fixes)).alias("fixes"))
+
+    # batch 3 brings a newer and an older answer for known waves, a new wave and a correction
+    told = [answer(1, 2001, 5, 7), answer(2, 2000, 5, 6), answer(3, 2001, 9, 8), answer(3, 2000, 4, 1), answer(3, 2002, 1, 2)]
+    known = spark.range(1).select(
+        F.lit(3).alias("now"), F.col("id").alias("idpers"), F.array(*told).alias("answers"), F.array(note(1, 1, "a"), note(2, 3)).alias("notes")
+    )
+    found = {r["sign"]: ([(a["year"], a["p_f54"]) for a in r["answers"]], r["fixes"]) for r in before_and_now(known).collect()}
+    assert found == {-1: ([(2000, 6), (2001, 7)], ["a"]), 1: ([(2000, 6), (2001, 8), (2002, 2)], [])}
+    assert [r["sign"] for r in before_and_now(known.withColumn("answers", F.array(told[4]))).collect()] == [1]
+
+
+def test_the_profile_keeps_persons_without_a_python_call_each(spark):
+    folder = tempfile.mkdtemp(prefix="run-restart-")
+    plan = known_persons(spark, os.path.join(data_dir("sf0.001"), "person_waves.parquet"), folder)._jdf.queryExecution().analyzed().toString()
+    assert "collect_set" in plan and "Python" not in plan and "TransformWithState" not in plan
+
+
 def test_deliveries_that_share_waves_rewrite_them_once(spark):
     """However many deliveries touch a wave, a run stores it again only once, and settles what a stopped run left."""
     day = datetime.datetime(2005, 1, 1)
