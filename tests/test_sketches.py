@@ -7,7 +7,7 @@ import bisect
 import pytest
 from pyspark.sql import functions as F
 
-from panelwave.operators.quantiles import exact_quantiles
+from panelwave.operators.quantiles import _survey, _Target, exact_quantiles
 from panelwave.plans import panel_queries as pq
 from tests.conftest import data_dir
 
@@ -107,3 +107,13 @@ def test_exact_quantiles_of_values_of_every_magnitude(spark):
         k, w = int(p * (len(values) - 1)), p * (len(values) - 1) % 1
         a, b = ordered[k], ordered[min(k + 1, len(values) - 1)]
         assert got[p] == (a if w == 0 else (1 - w) * a + w * b)
+
+
+def test_one_pass_narrows_the_ranges_of_all_groups(spark):
+    """Values on both sides of zero, as residuals are, need no pass that only tells them by sign and magnitude."""
+    data = spark.range(-5000, 5001).select((F.col("id") % 2 == 0).alias("g"), (F.col("id") / 1000.0).alias("_v"))
+    extent = {True: (5001, -5.0, 5.0), False: (5000, -4.999, 4.999)}
+    targets = [_Target(k, (g,), n * 3 // 4, lo, hi, 0, n) for k, (g, (n, lo, hi)) in enumerate(extent.items())]
+    _survey(data, ["g"], targets, 1024)
+    for t in targets:
+        assert t.lo <= 2.5 <= t.hi + 0.01 and t.hi / t.lo < 1.1 and t.below <= t.rank < t.below + t.size
