@@ -94,3 +94,14 @@ def test_quantile_search_does_not_multiply_rows(spark):
 
 def test_person_means_are_computed_once_for_their_histogram(spark):
     assert "idpers" not in plan_text(pq.happiness_distribution(spark, data_dir("sf0.001")))
+
+
+def test_model_histories_hold_only_the_columns_asked_for(spark):
+    wanted = ["idpers", "year", "parenthood", "income_level"]
+    study = PanelStudy(spark, data_dir("sf0.001"))
+    some = study.histories(columns=wanted)
+    assert some.columns == ["idpers", "year", "parenthood", "iptotni", "income_level"]
+    everything = study.histories()
+    assert set(some.columns) < set(everything.columns)
+    assert some.exceptAll(everything.select(some.columns)).isEmpty() and some.count() == everything.count()
+    assert study.base_histories(wanted[:2]).columns == study.base_histories().columns  # stored already
