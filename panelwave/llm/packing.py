@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,11 +32,12 @@ from panelwave.session import materialize
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-WORD_CACHE = 250_000  # words a Python worker remembers, about 60 MB
-TEXTS_AT_ONCE = 200
+WORD_CACHE = 400_000  # words a Python worker remembers, about 100 MB
+TEXTS_AT_ONCE = 4_000
 PIECES_PER_RANKING = 10_000
 
-_PUNCTUATION_RUN = re.compile(r"(?:[^\w\s]|_)[.,]\s")
+_MARK_AFTER_WORD = r"([\pL\pN])([.,]) "
+_LETTERS_AND_MARKS = re.compile(r"[^\W\d_]+([!-/:-@\[-`{-~]+)")
 
 
 class WordEncoder:
@@ -43,15 +45,15 @@ class WordEncoder:
 
     For tokenizers that drop white space, fold case and never merge across
     white space; there the ids of a text are those of its words in a row.
-    ``encode`` gives them as little-endian unsigned 32-bit integers.
+    ``encode`` gives them as little-endian unsigned 32-bit integers.  It looks
+    up each different word of many texts once, and Arrow puts the ids in place.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer, models, normalizers
 
         self._whole = Tokenizer.from_str(definition)
-        special = [re.escape(t["content"]) for t in json.loads(definition)["added_tokens"]]
-        self._special = re.compile("|".join(special) or r"(?!)", re.IGNORECASE)
+        self._special = [t["content"] for t in json.loads(definition)["added_tokens"]]
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.normalizer = normalizers.Sequence([])
         model = json.loads(definition)["model"]
@@ -65,42 +67,68 @@ class WordEncoder:
         self._ends_word[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}
 
-    @staticmethod
-    def words(text: str) -> list[str]:
-        """The normalised text, split at white space and between letters and marks."""
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().replace("\n", " ")
-        if not _PUNCTUATION_RUN.search(text):  # marks in a row make one token, so they stay together
-            text = text.replace(", ", " , ").replace(". ", " . ")
-        return text.split(" ")
+    def _normalised(self, text: str) -> str | None:
+        """The text as the tokenizer normalises it, or None if it has special tokens.
+
+        These are told from other spellings before case is folded, so a text with either is not taken apart.
+        """
+        folded = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().replace("\n", " ")
+        return None if any(t in text or t.lower() in folded for t in self._special) else folded
 
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if w.isalpha()]
+        """Encode new words: those of letters, with or without marks behind them, many at once."""
+        plain, parts, rest = [], [], []
+        for word in words:
+            if word.isalpha():
+                plain.append(word)
+                parts.append(1)
+            elif (found := _LETTERS_AND_MARKS.fullmatch(word)) and word[: found.start(1)].isalpha():
+                plain.append(word)
+                parts.append(2)
+            else:
+                rest.append(word)
         if plain:
             some = [" ".join(plain[k : k + 500]) for k in range(0, len(plain), 500)]
             found = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids = np.array(list(chain.from_iterable(x.ids for x in found)), "<u4")
             ends = (np.flatnonzero(self._ends_word[ids]) + 1) * 4
-            data, start = ids.tobytes(), 0
-            for word, end in zip(plain, ends.tolist(), strict=True):
-                self._known[word] = data[start:end]
-                start = end
-        rest = [w for w in words if not w.isalpha()]
+            if len(ends) == sum(parts):
+                data, start = ids.tobytes(), 0
+                for word, end in zip(plain, ends[np.cumsum(parts) - 1].tolist(), strict=True):
+                    self._known[word] = data[start:end]
+                    start = end
+            else:  # letters newer than the tokenizer, which takes them for marks
+                rest = words
         for word, found in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self._known[word] = np.array(found.ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text; new words are looked up for all texts at once."""
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of different words.  When too many are known, only these stay."""
+        self._learn([w for w in words if w not in self._known])
+        ids = [self._known[w] for w in words]
         if len(self._known) > WORD_CACHE:
-            self._known.clear()
-        # special tokens are told from other spellings before case is folded, so texts with either are encoded whole
-        split = [[] if self._special.search(text) else self.words(text) for text in texts]
-        known = self._known
-        self._learn([w for w in set().union(*split) if w not in known])
-        for text, words in zip(texts, split, strict=True):
-            if words:
-                yield b"".join(map(known.__getitem__, words))
-            else:
+            self._known = dict(zip(words, ids, strict=True)) if len(words) <= WORD_CACHE else {}
+        return ids
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text; words are looked up for all texts at once."""
+        folded = [self._normalised(text) for text in texts]
+        # marks in a row make one token, so only a mark right after a letter or number is set apart
+        spaced = pc.replace_substring_regex(
+            pa.array([f or "" for f in folded], pa.large_string()), _MARK_AFTER_WORD, r"\1 \2 "
+        )
+        split = pc.split_pattern(spaced, " ")
+        words = split.values.dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._look_up(different), pa.large_binary()).take(words.indices)
+        _, starts, data = ids.buffers()
+        data = data or pa.py_buffer(b"")
+        bounds = np.frombuffer(starts, np.int64)[split.offsets.to_numpy()].tolist()
+        for k, text in enumerate(texts):
+            if folded[k] is None:
                 yield np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                yield data[bounds[k] : bounds[k + 1]].to_pybytes()
 
 
 def _encoder(definition: str) -> WordEncoder:

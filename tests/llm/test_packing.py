@@ -42,6 +42,24 @@ def test_ids_of_random_texts_with_marks_and_special_tokens(tokenizer):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_in_use_stay_known_when_too_many_are(monkeypatch):
+    with open(FILE, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    monkeypatch.setattr("panelwave.llm.packing.WORD_CACHE", 8)
+    for text in ("one two three four", "five six seven eight", "one two nine"):
+        list(encoder.encode([text]))
+    learn, learned = encoder._learn, []
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.extend(words), learn(words)))
+    list(encoder.encode(["nine two one ten"]))
+    assert learned == ["ten"]
+
+
+def test_texts_without_words(tokenizer):
+    with open(FILE, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    assert [bytes(ids) for ids in encoder.encode(["", " ", "\n"])] == [b"", b"", b""]
+
+
 def test_every_id_lies_in_one_place(spark, tokenizer):
     texts = odd_texts() + [words(k, 3 * k) for k in range(400)]
     pieces = pack_documents(frame(spark, texts), FILE, sequence_tokens=256).collect()
